@@ -41,12 +41,15 @@ class ExtractRun:
 
 
 def run_dated_extract(spark: SparkSession, job: JobSpec, source: DataFrame, pos_dt: _dt.date,
-                      date_col: str, out_dir: str, target_dir: str | None = None,
+                      date_col: str | None, out_dir: str, target_dir: str | None = None,
                       run_log_path: str | None = None, clock: _dt.datetime = DEFAULT_CLOCK,
                       batch_size: int | None = None, order_by: list[Column] | None = None,
                       raise_on_failure: bool = True) -> ExtractRun:
-    """Export ``source`` rows of ``pos_dt`` for ``job``; deliver to ``target_dir``; log the run."""
-    rows = source.where(F.col(date_col) == F.lit(pos_dt))
+    """Export ``source`` rows of ``pos_dt`` for ``job``; deliver to ``target_dir``; log the run.
+
+    With ``date_col`` None the source is taken as already restricted to the date.
+    """
+    rows = source if date_col is None else source.where(F.col(date_col) == F.lit(pos_dt))
     naming = job.naming(pos_dt)
     start = clock
     try:

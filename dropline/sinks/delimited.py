@@ -44,17 +44,20 @@ def control_file_bytes(record_count: int, clock: _dt.datetime, pos_date: str, di
 
 
 def stage_lines(lines: DataFrame, part_count: int, header: str | None, staging: str,
-                line_end: str) -> dict[int, str]:
+                line_end: str, footer: str | None = None) -> dict[int, str]:
     """Write ``(part_number, row_ordinal, line)`` rows as one text file per part.
 
+    ``header`` and ``footer`` lines are added to every part 0..part_count-1.
     Returns part number -> staged file path.
     """
     spark = lines.sparkSession
-    if header is not None and part_count > 0:
-        heads = (spark.range(part_count)
-                 .select(F.col("id").cast("int").alias("part_number"), F.lit(-1).cast("long").alias("row_ordinal"),
-                         F.lit(header).alias("line")))
-        lines = lines.unionByName(heads)
+    for text, pos in ((header, -1), (footer, 2 ** 62)):
+        if text is None or part_count <= 0:
+            continue
+        extra = (spark.range(part_count)
+                 .select(F.col("id").cast("int").alias("part_number"), F.lit(pos).cast("long").alias("row_ordinal"),
+                         F.lit(text).alias("line")))
+        lines = lines.unionByName(extra)
     (lines.repartitionByRange(max(part_count, 1), "part_number")
      .sortWithinPartitions("part_number", "row_ordinal")
      .select("part_number", "line")
