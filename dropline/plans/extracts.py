@@ -19,7 +19,7 @@ from dropline.plans.common import DEFAULT_CLOCK, JobSpec, load_job, resolve_pos_
 from dropline.session import fs, new_work_dir
 from dropline.sinks.delimited import EmptyResultError, ExportResult, export_delimited
 from dropline.sinks.delivery import deliver_files
-from dropline.sinks.runlog import append_run_log, failure_message, run_row
+from dropline.sinks.runlog import append_run_log, failure_message, run_row, run_rows
 from dropline.sources.delimited import count_records, read_control_record
 from dropline.sources.files import file_manifest
 from dropline.sources.tables import read_table
@@ -112,3 +112,159 @@ def daily_purref_extract(spark: SparkSession, data_dir: str, run_date: _dt.date
     run = run_dated_extract(spark, job, read_table(spark, data_dir, PURCHASE_REF_SOURCE), pos_dt, "trns_date",
                             f"{work}/outbound/{job.area_nm}", f"{work}/lake/{job.area_nm}", f"{work}/run_log")
     return part_report(spark, run)
+
+
+def _purref_job(spark: SparkSession, data_dir: str, job_nm: str = "extrct_purref_d"):
+    return load_job(spark, data_dir, job_nm)
+
+
+def empty_result_policy(spark: SparkSession, data_dir: str, pos_dt: _dt.date = _dt.date(2024, 7, 1),
+                        jobs: tuple[str, ...] = ("extrct_purref_d", "extrct_purref_full_d"),
+                        work_dir: str | None = None) -> DataFrame:
+    """Each job run for a date: written, header-only part 0 when empty results are allowed, else failed."""
+    work = work_dir or new_work_dir(spark, "empty_result_policy")
+    source = read_table(spark, data_dir, PURCHASE_REF_SOURCE)
+    rows = []
+    for job_nm in jobs:
+        job = load_job(spark, data_dir, job_nm)
+        out = f"{work}/{job_nm}/outbound"
+        run = run_dated_extract(spark, job, source, pos_dt, "trns_date", out, None, f"{work}/run_log",
+                                raise_on_failure=False)
+        n = run.export.record_count if run.export else 0
+        outcome = "failed" if run.status != "SUCCESS" else ("written" if n > 0 else "header_only")
+        naming = job.naming(pos_dt)
+        files = [s for s in fs(spark).list_dir(out) if not s.is_dir and naming.owns(s.name)
+                 and s.name != naming.control_name()]
+        rows.append((job_nm, n, outcome, len(files)))
+    return spark.createDataFrame(rows, "job_nm string, record_count bigint, outcome string, files int")
+
+
+def date_range_backfill(spark: SparkSession, data_dir: str, first: _dt.date = _dt.date(2024, 3, 1),
+                        last: _dt.date = _dt.date(2024, 3, 31), batch_size: int = 1000,
+                        job_nm: str = "extrct_purref_d", work_dir: str | None = None) -> DataFrame:
+    """The daily extract for every business day of a range, in one pass; parts and reconciliation per day."""
+    from dropline.functions.dates import business_calendar
+    from dropline.plans.common import holidays
+    from dropline.sinks.delimited import export_delimited_by_date
+    job = load_job(spark, data_dir, job_nm)
+    span = spark.createDataFrame([(first,), (last,)], "d date")
+    cal = business_calendar(span, "d", holidays(spark, data_dir))
+    days = [r.day for r in cal.where(F.col("day").between(F.lit(first), F.lit(last)) & F.col("is_business_day"))
+            .orderBy("day").collect()]
+    work = work_dir or new_work_dir(spark, f"{job_nm}-backfill")
+    out = f"{work}/outbound/{job.area_nm}"
+    source = read_table(spark, data_dir, PURCHASE_REF_SOURCE).where(F.col("trns_date").isin(days))
+    results = export_delimited_by_date(source, "trns_date", out, job.naming, batch_size, job.dialect(),
+                                       columns=read_table(spark, data_dir, PURCHASE_REF_SOURCE).columns,
+                                       allow_zero_record=job.allow_zero_record, clock=DEFAULT_CLOCK, dates=days)
+    runs, report = [], []
+    h = fs(spark)
+    for d in days:
+        res = results[d]
+        ok = isinstance(res, ExportResult)
+        files = [(st.path, st.length) for p in (res.files + [res.control_file] if ok else [])
+                 for st in h.list_files(p, False)]
+        runs.append({"job_nm": job.job_nm, "pos_dt": d.isoformat(), "job_status": "SUCCESS" if ok else "FAILED",
+                     "job_start_datetime": DEFAULT_CLOCK, "job_end_datetime": DEFAULT_CLOCK,
+                     "job_message": "" if ok else failure_message(res), "area_nm": job.area_nm, "job_seq": 1,
+                     "files": files})
+        if ok:
+            report.append((d, res.files, res.control_file, res.part_count))
+    append_run_log(run_rows(spark, runs), f"{work}/run_log")
+    all_files = [p for _, files, _, _ in report for p in files]
+    counts = count_records(spark, all_files, job.dialect())
+    ctl_read = read_control_record(spark, [c for _, _, c, _ in report], job.dialect()).select(
+        F.col("_metadata.file_name").alias("ctl_name"), F.col("record_count").alias("control_count"))
+    ctl = spark.createDataFrame(
+        [(d, ctlp.rsplit("/", 1)[-1], parts, job.naming(d).data_name(parts - 1)) for d, _, ctlp, parts in report],
+        "pos_dt date, ctl_name string, part_count int, last_file string").join(ctl_read, "ctl_name")
+    per_day = (counts.withColumn("pos_dt", F.to_date(F.regexp_extract("file_name", r"_([0-9]{8})_", 1), "yyyyMMdd"))
+               .groupBy("pos_dt").agg(F.sum("row_count").alias("written")))
+    last_rows = counts.select(F.col("file_name").alias("last_file"), F.col("row_count").alias("last_part_rows"))
+    return (ctl.join(per_day, "pos_dt", "left").join(last_rows, "last_file", "left")
+            .select("pos_dt", F.col("control_count").alias("record_count"), "part_count",
+                    F.coalesce("last_part_rows", F.lit(0)).cast("long").alias("last_part_rows"),
+                    (F.coalesce("written", F.lit(0)) == F.col("control_count")).alias("reconciled")))
+
+
+def hot_client_extract(spark: SparkSession, data_dir: str, client: str = "C0000007",
+                       run_date: _dt.date = _dt.date(2024, 4, 1), job_nm: str = "extrct_purref_hot_d",
+                       batch_size: int | None = None, work_dir: str | None = None) -> DataFrame:
+    """One client's rows of the business date as exactly sized parts; per part its rows and fee total.
+
+    The sort that numbers rows range-partitions on all columns, so a client holding
+    a large share of the rows is still spread over many tasks.
+    """
+    from dropline.functions.render import Dialect
+    job = load_job(spark, data_dir, job_nm)
+    pos_dt = resolve_pos_dt(spark, data_dir, run_date, job.date_offset)
+    src = read_table(spark, data_dir, PURCHASE_REF_SOURCE).where(F.col("client_code") == F.lit(client))
+    work = work_dir or new_work_dir(spark, job_nm)
+    run = run_dated_extract(spark, job, src, pos_dt, "trns_date", f"{work}/outbound/{job.area_nm}", None,
+                            f"{work}/run_log", batch_size=batch_size)
+    dialect = job.dialect()
+    from dropline.sources.delimited import read_delimited
+    cols = read_table(spark, data_dir, PURCHASE_REF_SOURCE).columns
+    back = read_delimited(spark, run.export.files, dialect, cols)
+    fees = back.groupBy(F.col("part_file").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum(F.col("fac_fee_amt").cast("decimal(18,2)")).alias("fee_total"))
+    names = spark.createDataFrame([(k, job.naming(pos_dt).data_name(k)) for k in range(run.export.part_count)],
+                                  "part_number int, file_name string")
+    return names.join(fees, "file_name", "left").select(
+        "part_number", "file_name", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce("fee_total", F.lit(0)).cast("decimal(28,2)").alias("fee_total"))
+
+
+def delimited_line_render(spark: SparkSession, data_dir: str, pos_dt: _dt.date = _dt.date(2024, 3, 28)) -> DataFrame:
+    """The date's rows as byte-exact delimited lines: pipe, every field quoted, backslash escapes."""
+    from dropline.functions.render import Dialect, render_line
+    df = read_table(spark, data_dir, PURCHASE_REF_SOURCE).where(F.col("trns_date") == F.lit(pos_dt))
+    return df.select("pur_ref_no", "version", render_line(df, df.columns, Dialect()).alias("line"))
+
+
+def export_day(spark: SparkSession, data_dir: str, pos_dt: _dt.date, batch_size: int, out_dir: str,
+               job_nm: str = "extrct_purref_d") -> ExportResult:
+    """Export one date of purchase references with the job's dialect and names, ordered by all columns."""
+    job = load_job(spark, data_dir, job_nm)
+    rows = read_table(spark, data_dir, PURCHASE_REF_SOURCE).where(F.col("trns_date") == F.lit(pos_dt))
+    return export_delimited(rows, out_dir, job.naming(pos_dt), batch_size, job.dialect(), clock=DEFAULT_CLOCK)
+
+
+def delimited_read_back(spark: SparkSession, data_dir: str, pos_dt: _dt.date = _dt.date(2024, 3, 28),
+                        batch_size: int = 500, work_dir: str | None = None) -> DataFrame:
+    """Write the date's parts and control file, then read every value back exactly."""
+    from dropline.sources.delimited import read_delimited
+    out = f"{work_dir or new_work_dir(spark, 'read_back')}/out"
+    res = export_day(spark, data_dir, pos_dt, batch_size, out)
+    cols = read_table(spark, data_dir, PURCHASE_REF_SOURCE).columns
+    back = read_delimited(spark, res.files, Dialect(), cols)
+    control = read_control_record(spark, res.control_file).first()["record_count"]
+    return back.select("part_file", "pur_ref_no", "pur_no", "client_code", "remark",
+                       F.col("fac_fee_amt").cast("decimal(18,2)").alias("fac_fee_amt"),
+                       F.lit(control).cast("long").alias("control_count"))
+
+
+def extract_part_manifest(spark: SparkSession, data_dir: str, pos_dt: _dt.date = _dt.date(2024, 3, 28),
+                          batch_size: int = 400, work_dir: str | None = None) -> DataFrame:
+    """The manifest (name, size, records, time) of an extract's written parts and control file."""
+    out = f"{work_dir or new_work_dir(spark, 'part_manifest')}/out"
+    res = export_day(spark, data_dir, pos_dt, batch_size, out)
+    manifest = file_manifest(spark, paths=res.files + [res.control_file]).withColumn(
+        "file_name", F.substring_index("file_location", "/", -1))
+    counts = count_records(spark, res.files, Dialect())
+    control = read_control_record(spark, res.control_file).first()["record_count"]
+    rows = counts.unionByName(spark.createDataFrame([(res.control_file.rsplit("/", 1)[-1], control)],
+                                                    "file_name string, row_count bigint"))
+    return manifest.join(rows, "file_name").select("file_name", F.col("file_size"), F.col("row_count").alias("rows"),
+                                                   "file_created_datetime")
+
+
+def folder_report(spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> DataFrame:
+    """Every visible file of a folder with its data rows (record_count for control files)."""
+    files = [s for s in fs(spark).list_dir(folder) if not s.is_dir and not s.name.startswith((".", "_"))]
+    data = [s.path for s in files if not s.name.endswith(".ctl")]
+    counts = count_records(spark, data, dialect)
+    ctl_rows = [(s.name, read_control_record(spark, s.path, dialect).first()["record_count"])
+                for s in files if s.name.endswith(".ctl")]
+    return counts.unionByName(spark.createDataFrame(ctl_rows, "file_name string, row_count bigint"))

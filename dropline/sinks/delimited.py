@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dropline.functions.render import Dialect, header_line, render_line
-from dropline.operators.parts import all_columns_order, assign_parts
+from dropline.operators.parts import all_columns_order, assign_parts, with_row_ordinal
 from dropline.session import fs, new_work_dir
 from dropline.sinks.naming import DatedNaming
 from dropline.sinks.publish import publish
@@ -58,7 +58,9 @@ def stage_lines(lines: DataFrame, part_count: int, header: str | None, staging:
                  .select(F.col("id").cast("int").alias("part_number"), F.lit(pos).cast("long").alias("row_ordinal"),
                          F.lit(text).alias("line")))
         lines = lines.unionByName(extra)
-    (lines.repartitionByRange(max(part_count, 1), "part_number")
+    # Hash partitioning on the part number puts each part in exactly one task and,
+    # unlike range partitioning, needs no sampling pass over the observed rows.
+    (lines.repartition(max(part_count, 1), "part_number")
      .sortWithinPartitions("part_number", "row_ordinal")
      .select("part_number", "line")
      .write.mode("overwrite").partitionBy("part_number").option("lineSep", line_end).text(staging))
@@ -115,3 +117,76 @@ def export_delimited(df: DataFrame, out_dir: str, naming: DatedNaming, batch_siz
     final = publish(spark, [(staged[k], naming.data_name(k)) for k in range(part_count)], out_dir, naming, control)
     return ExportResult(record_count=written, files=final[:part_count],
                         control_file=final[-1] if control else None, part_count=part_count)
+
+
+def export_delimited_by_date(df: DataFrame, date_col: str, out_dir: str, naming_for, batch_size: int,
+                             dialect: Dialect = Dialect(), columns: list[str] | None = None,
+                             order_by: list[Column] | None = None, allow_zero_record: bool = True,
+                             clock: _dt.datetime | None = None,
+                             dates: list[_dt.date] | None = None) -> dict[_dt.date, ExportResult | Exception]:
+    """Export many business dates in one pass: parts are numbered within each date.
+
+    Rows are sorted by (date, order) once and numbered globally; each date's first
+    ordinal (one row per date, collected) turns that into a position within the
+    date. All parts of all dates are written by one job, then published date by
+    date, so the dates stay independent: a date without rows that may not be
+    empty fails alone. ``naming_for(date)`` gives each date's ``DatedNaming``.
+    """
+    spark = df.sparkSession
+    columns = columns or [c for c in df.columns]
+    data = df.select(*dict.fromkeys([date_col, *columns]))
+    order = [F.col(date_col).asc_nulls_first()] + (order_by or all_columns_order(data.select(*columns)))
+    numbered = with_row_ordinal(data, order)
+    starts = {r["d"]: (r["first"], r["n"]) for r in numbered.groupBy(F.col(date_col).alias("d")).agg(
+        F.min("row_ordinal").alias("first"), F.count(F.lit(1)).alias("n")).collect()}
+    dates = dates if dates is not None else sorted(starts)
+    plan = {}
+    for d in dates:
+        n = starts.get(d, (0, 0))[1]
+        plan[d] = (n, max(1, -(-n // batch_size)) if naming_for(d).numbered else 1)
+    firsts = spark.createDataFrame([(d, starts[d][0]) for d in starts], f"_d date, _first long")
+    b = batch_size if (not dates or naming_for(dates[0]).numbered) else 2 ** 62
+    parted = (numbered.join(F.broadcast(firsts), F.col(date_col) == F.col("_d"))
+              .withColumn("part_number", F.floor((F.col("row_ordinal") - F.col("_first")) / F.lit(b)).cast("int")))
+    obs = Observation("exported_rows_by_date")
+    lines = (parted.select(F.col("_d"), "part_number", "row_ordinal",
+                           render_line(parted, columns, dialect).alias("line"))
+             .observe(obs, F.count(F.lit(1)).alias("rows")))
+    heads = [(d, k) for d in dates for k in range(plan[d][1]) if plan[d][0] > 0 or allow_zero_record]
+    if dialect.header and heads:
+        hdr = header_line(columns, dialect)
+        lines = lines.unionByName(spark.createDataFrame(heads, "_d date, part_number int").select(
+            "_d", "part_number", F.lit(-1).cast("long").alias("row_ordinal"), F.lit(hdr).alias("line")))
+    work = new_work_dir(spark, "stage-by-date")
+    staging = f"{work}/parts"
+    n_keys = max(1, sum(p for _, p in plan.values()))
+    (lines.repartition(n_keys, "_d", "part_number")
+     .sortWithinPartitions("_d", "part_number", "row_ordinal")
+     .select("_d", "part_number", "line")
+     .write.mode("overwrite").partitionBy("_d", "part_number").option("lineSep", dialect.line_end).text(staging))
+    staged: dict[tuple[str, int], str] = {}
+    for st in fs(spark).list_files(staging):
+        if st.name.startswith(("_", ".")):
+            continue
+        segs = st.path.rsplit("/", 3)
+        staged[(segs[-3].split("=", 1)[1], int(segs[-2].split("=", 1)[1]))] = st.path
+    clock = clock or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    out: dict[_dt.date, ExportResult | Exception] = {}
+    for d in dates:
+        n, parts = plan[d]
+        naming = naming_for(d)
+        if n == 0 and not allow_zero_record:
+            out[d] = EmptyResultError(f"no rows for {naming.base} on {d}")
+            continue
+        try:
+            files = [(staged[(d.isoformat(), k)], naming.data_name(k)) for k in range(parts)]
+            control = (naming.control_name(), control_file_bytes(n, clock, d.isoformat(), dialect))
+            final = publish(spark, files, out_dir, naming, control)
+            out[d] = ExportResult(record_count=n, files=final[:parts], control_file=final[-1], part_count=parts)
+        except Exception as exc:
+            out[d] = exc
+    written = int(obs.get.get("rows", 0))
+    expected = sum(n for n, _ in plan.values())
+    if written != expected:
+        raise RuntimeError(f"wrote {written} rows, expected {expected}")
+    return out

@@ -96,3 +96,20 @@ def read_run_log(spark: SparkSession, table_path: str) -> DataFrame:
     if not fs(spark).exists(table_path):
         return spark.createDataFrame([], RUN_LOG_SCHEMA)
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(table_path)
+
+
+def run_rows(spark: SparkSession, runs: list[dict]) -> DataFrame:
+    """Run-log rows from small per-run records (driver metadata: one dict per run).
+
+    Each dict holds the run-log columns; ``files`` may give ``[(path, size), ...]``
+    in place of the two arrays.
+    """
+    rows = []
+    for r in runs:
+        files = r.get("files")
+        paths = [p for p, _ in files] if files else r.get("extract_file_path")
+        sizes = [int(s) for _, s in files] if files else r.get("files_size")
+        rows.append((r["job_nm"], r["pos_dt"], r.get("scheduler_id"), r.get("job_start_datetime"),
+                     r.get("job_end_datetime"), r["job_status"], r.get("job_message"), r.get("area_nm"),
+                     r.get("job_seq"), paths, r.get("target_file_path"), sizes))
+    return apply_log_defaults(spark.createDataFrame(rows, RUN_LOG_SCHEMA))
