@@ -56,7 +56,7 @@ def compact_table(spark: SparkSession, path: str, partition_col: str, threshold:
     before = files_per_partition(spark, path)
     if sum(len(v) for v in before.values()) <= threshold:
         return False
-    table = spark.read.parquet(path)
+    table = read_partitioned(spark, path, partition_col)
     staging = f"{path.rstrip('/')}/_compaction_staging"
     (table.repartition(max(1, len(before)) * files_per_partition_after, partition_col)
      .write.mode("overwrite").partitionBy(partition_col).parquet(staging))
@@ -71,8 +71,17 @@ def compact_table(spark: SparkSession, path: str, partition_col: str, threshold:
     return True
 
 
+def read_partitioned(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
+    """Read a partitioned table keeping the partition column as text (no type inference)."""
+    data_schema = spark.read.parquet(*[s.path for s in data_files(spark, path)[:1]]).schema
+    schema = T.StructType([f for f in data_schema.fields if f.name != partition_col]
+                          + [T.StructField(partition_col, T.StringType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def partition_file_counts(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
     """(partition value, row_count, file_count) of a partitioned table."""
-    files = spark.read.parquet(path).select(partition_col, F.col("_metadata.file_path").alias("_f"))
+    files = read_partitioned(spark, path, partition_col).select(partition_col,
+                                                                F.col("_metadata.file_path").alias("_f"))
     return files.groupBy(partition_col).agg(F.count(F.lit(1)).alias("row_count"),
                                             F.countDistinct("_f").cast("int").alias("file_count"))
