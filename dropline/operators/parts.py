@@ -2,37 +2,48 @@
 
 A global ``row_number()`` needs a single partition. Instead the input is range
 partitioned and sorted by the caller's key, the sorted rows are materialised
-once (a reliable checkpoint in the shared checkpoint folder, so a lost executor
-does not change the numbering), rows are counted per partition, and each
-partition's offset (a table with one row per partition) is broadcast and added to
-the local position. Part numbers are then ``ordinal div batch_size``.
+once as a table in the shared folder (so a lost executor does not change the
+numbering), rows are counted per partition, and each partition's offset (one
+row per partition) is broadcast and added to the local position. Part numbers
+are then ``ordinal div batch_size``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropline.session import shared_root
+from dropline.session import new_work_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
 def with_row_ordinal(df: DataFrame, order_by: list[Column], ordinal_col: str = "row_ordinal") -> DataFrame:
-    """Add a 0-based global ordinal following ``order_by`` (ties broken arbitrarily)."""
+    """Add a 0-based global ordinal following ``order_by`` (ties broken arbitrarily).
+
+    The sorted rows, tagged with their partition and local position, are written
+    once as a Parquet table in the shared folder; that cuts the lineage, so a lost
+    executor cannot renumber rows. Counting rows per partition then reads only the
+    partition column, and the offsets (one row per partition) are broadcast.
+    """
     spark = df.sparkSession
-    shared_root(spark)
     tagged = (df.orderBy(*order_by)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)))
-    tagged = tagged.checkpoint(eager=True)
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(ordinal_col, F.col("_offset") + F.col("_local"))
-            .drop("_pid", "_local", "_offset"))
+    path = f"{new_work_dir(spark, 'ordinal')}/rows"
+    tagged.write.parquet(path)
+    stored = spark.read.parquet(path)
+    counts = sorted((r["_pid"], r["n"]) for r in stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, run = [], 0
+    for pid, n in counts:
+        offsets.append((pid, run))
+        run += n
+    off = spark.createDataFrame(offsets, "_pid int, _offset long")
+    out = (stored.join(F.broadcast(off), "_pid")
+           .withColumn(ordinal_col, F.col("_offset") + F.col("_local"))
+           .drop("_pid", "_local", "_offset"))
+    return out
 
 
 def assign_parts(df: DataFrame, order_by: list[Column], batch_size: int,

@@ -268,3 +268,20 @@ def folder_report(spark: SparkSession, folder: str, dialect: Dialect = Dialect()
     ctl_rows = [(s.name, read_control_record(spark, s.path, dialect).first()["record_count"])
                 for s in files if s.name.endswith(".ctl")]
     return counts.unionByName(spark.createDataFrame(ctl_rows, "file_name string, row_count bigint"))
+
+
+def full_table_export(spark: SparkSession, data_dir: str, table: str = "lineitem", batch_size: int = 100_000,
+                      pos_dt: _dt.date = _dt.date(2024, 6, 28), work_dir: str | None = None) -> DataFrame:
+    """Bulk export of a whole table as numbered parts ordered by all columns; per part rows read back.
+
+    Rows that are equal in every column are interchangeable, so the order by all
+    columns makes every part's content repeatable.
+    """
+    from dropline.sinks.naming import DatedNaming
+    naming = DatedNaming(f"extrct_{table}_full", pos_dt, "csv", "part")
+    df = read_table(spark, data_dir, table)
+    out = f"{work_dir or new_work_dir(spark, f'{table}_export')}/out"
+    res = export_delimited(df, out, naming, batch_size, Dialect(), clock=DEFAULT_CLOCK)
+    job = JobSpec(f"extrct_{table}_full", "bulk", "table", table, naming.base, "part", batch_size, "csv", "|", "ALL",
+                  True, True, False, 0, None, None, None)
+    return part_report(spark, ExtractRun(job, pos_dt, out, None, res, "SUCCESS"))
