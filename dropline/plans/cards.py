@@ -241,3 +241,67 @@ def cardkey_header_key_file(spark: SparkSession, data_dir: str, job_nm: str = "i
                          F.lit(job.naming(pos_dt).data_name()).alias("data_file_name"))
     out = f"{work_dir or new_work_dir(spark, job_nm)}/outbound/{job.area_nm}"
     return run_key_file_job(spark, table, job, pos_dt, out).table
+
+
+# Reference SQL (DuckDB dialect) for the card-file queries. Lines are decoded with invalid bytes
+# replaced, which keeps the ASCII record type, card number, header key and trailer fields in place.
+
+_CARD_TEXT_SQL = """
+t AS (SELECT file_name, line_no, decode(line, 'replace') AS text,
+             count(*) OVER (PARTITION BY file_name) AS n FROM card_lines)
+"""
+
+TRAILER_COUNT_CHECK_SQL = "WITH " + _CARD_TEXT_SQL + r"""
+SELECT file_name, CAST(greatest(n - 2, 0) AS BIGINT) AS body_lines,
+       CASE WHEN starts_with(text, 'T01') AND regexp_matches(substr(text, 4, 10), '^[0-9]{10}$')
+            THEN CAST(substr(text, 4, 10) AS BIGINT) END AS trailer_count,
+       CASE WHEN NOT starts_with(text, 'T01') THEN 'no_trailer'
+            WHEN regexp_matches(substr(text, 4, 10), '^[0-9]{10}$') AND CAST(substr(text, 4, 10) AS BIGINT) = n - 2
+            THEN 'ok' ELSE 'mismatch' END AS status
+FROM t WHERE line_no = n
+"""
+
+CARD_NUMBER_MASKING_SQL = "WITH " + _CARD_TEXT_SQL + """,
+c AS (SELECT file_name, line_no, nullif(trim(substr(text, 4, 16)), '') AS card FROM t
+      WHERE line_no > 1 AND line_no < n AND length(text) >= 4)
+SELECT file_name, line_no, substr(card, 1, 6) || substr(repeat('*', 6), 1, greatest(least(length(card) - 6, 6), 0))
+       || substr(card, 13, 4) AS masked
+FROM c WHERE card IS NOT NULL
+"""
+
+FILE_DERIVED_CONTROL_SQL = r"""
+WITH f AS (SELECT file_name, count(*) AS lines FROM card_lines GROUP BY 1),
+k AS (SELECT file_name, lines,
+             CASE WHEN regexp_matches(file_name, '^.*_([0-9]{8})_[0-9]+_([0-9]{8})\.[^.]*$')
+                  THEN regexp_extract(file_name, '^.*_([0-9]{8})_[0-9]+_([0-9]{8})\.[^.]*$', 1) || '_'
+                       || regexp_extract(file_name, '^.*_([0-9]{8})_[0-9]+_([0-9]{8})\.[^.]*$', 2)
+                  ELSE nullif(regexp_extract(file_name, '^.*(?:^|[^0-9])([0-9]{8})(?:[^0-9]|$)', 1), '') END AS d
+      FROM f)
+SELECT d AS date_of_data, CAST(sum(greatest(lines - 1, 0)) AS BIGINT) AS number_of_records,
+       count(DISTINCT file_name) AS file_count, string_agg(DISTINCT file_name, ',' ORDER BY file_name) AS source_file_name
+FROM k WHERE d IS NOT NULL GROUP BY d
+"""
+
+KEY_COLLECTION_SQL = "WITH " + _CARD_TEXT_SQL + r""",
+fd AS (SELECT DISTINCT file_name, regexp_extract(file_name, '(?:^|[^0-9])([0-9]{8})(?:[^0-9]|$)', 1) AS file_date
+       FROM card_lines),
+first AS (SELECT file_date, min(file_name) AS file_name FROM fd GROUP BY 1),
+b AS (SELECT t.file_name, fd.file_date, nullif(trim(substr(text, 83, 32)), '') AS k FROM t JOIN fd USING (file_name)
+      WHERE line_no > 1 AND line_no < n AND length(text) >= 83),
+h AS (SELECT t.file_name, first.file_date, nullif(trim(substr(text, 66, 32)), '') AS k FROM t
+      JOIN first USING (file_name) WHERE line_no = 1 AND length(text) >= 66)
+SELECT 'body' AS mode, file_date, k AS wrapped_key, count(DISTINCT file_name) AS file_count FROM b
+WHERE k IS NOT NULL AND file_date <> '' GROUP BY 2, 3
+UNION ALL
+SELECT 'header', file_date, k, count(DISTINCT file_name) FROM h WHERE k IS NOT NULL AND file_date <> '' GROUP BY 2, 3
+"""
+
+UNWRAP_FAILURES_SQL = "WITH " + _CARD_TEXT_SQL + """,
+keys AS (SELECT file_name, nullif(trim(substr(text, 66, 32)), '') AS k FROM t
+         WHERE line_no = 1 AND starts_with(text, 'H01') AND length(text) >= 66
+         UNION ALL
+         SELECT file_name, nullif(trim(substr(text, 83, 32)), '') FROM t
+         WHERE line_no > 1 AND line_no < n AND length(text) >= 83)
+SELECT k AS wrapped_key, count(DISTINCT file_name) AS file_count, min(file_name) AS first_file, count(*) AS line_count
+FROM keys WHERE k IS NOT NULL AND k NOT IN (SELECT wrapped_key FROM key_vault) GROUP BY k
+"""

@@ -204,3 +204,79 @@ def daily_campaign_json_extract(spark: SparkSession, data_dir: str, run_date: _d
     names = spark.createDataFrame([(k, naming.data_name(k)) for k in range(res.part_count)],
                                   "part_number int, file_name string")
     return names.join(stats, "file_name", "left").select("part_number", "file_name", "doc_count", "first_doc_id")
+
+
+# Reference SQL (DuckDB dialect) for the document queries.
+
+_VALID_DOC = "coalesce(json_valid(doc) AND json_type(doc) = 'OBJECT', false)"
+
+RUN_STAMP_FIELDS_SQL = """
+SELECT doc_id, '2024-03-28' AS pos_date, TIMESTAMP '2024-03-29 02:00:00' AS run_time, doc FROM campaign_docs
+"""
+
+DOCUMENT_CONTROL_RECORD_SQL = f"""
+SELECT count(*) AS record_count, TIMESTAMP '2024-03-29 02:00:00' AS "timestamp", '2024-03-28' AS pos_date
+FROM campaign_docs WHERE {_VALID_DOC} AND json_extract_string(doc, '$.pos_dt') = '2024-03-28'
+"""
+
+FIRST_DOCUMENTS_BY_ID_SQL = f"""
+SELECT doc_id, json_extract_string(doc, '$.campaign_id') AS campaign_id, json_extract_string(doc, '$.cis_id') AS cis_id,
+       json_extract_string(doc, '$.campaign_name') AS campaign_name,
+       CAST(CASE WHEN json_type(doc, '$.tiers') = 'ARRAY' THEN json_array_length(doc, '$.tiers') END AS INTEGER)
+         AS tier_count
+FROM campaign_docs WHERE {_VALID_DOC} ORDER BY doc_id LIMIT 300
+"""
+
+LATE_DOCUMENTS_BY_DATE_SQL = rf"""
+WITH d AS (SELECT json_extract_string(doc, '$.pos_dt') AS p, ingested_at FROM campaign_docs WHERE {_VALID_DOC}),
+v AS (SELECT CAST(p AS DATE) AS pos_dt, ingested_at FROM d
+      WHERE regexp_matches(p, '^\d{{4}}-\d{{2}}-\d{{2}}$') AND try_cast(p AS DATE) IS NOT NULL)
+SELECT pos_dt, count(*) FILTER (WHERE ingested_at > pos_dt + INTERVAL 1 DAY + INTERVAL 6 HOUR) AS late_docs,
+       count(*) AS total_docs,
+       max(ingested_at) FILTER (WHERE ingested_at > pos_dt + INTERVAL 1 DAY + INTERVAL 6 HOUR) AS last_ingested_at
+FROM v GROUP BY pos_dt HAVING count(*) FILTER (WHERE ingested_at > pos_dt + INTERVAL 1 DAY + INTERVAL 6 HOUR) > 0
+"""
+
+TIER_FIRST_ELEMENT_SQL = f"""
+SELECT json_extract_string(doc, '$._id."$oid"') AS _id, json_extract_string(doc, '$.campaign_id') AS campaign_id,
+       json_extract_string(doc, '$.cis_id') AS cis_id, json_extract_string(doc, '$.campaign_name') AS campaign_name,
+       json_extract_string(doc, '$.tiers[0].tier_id') AS tier_tier_id,
+       json_extract_string(doc, '$.tiers[0].tier_name') AS tier_tier_name,
+       TRY_CAST(json_extract(doc, '$.tiers[0].start_progress') AS DOUBLE) AS tier_start_progress,
+       TRY_CAST(json_extract(doc, '$.tiers[0].end_progress') AS DOUBLE) AS tier_end_progress,
+       json_extract_string(doc, '$.tiers[0].unit') AS tier_unit,
+       TRY_CAST(json_extract(doc, '$.tiers[0].point_amount') AS BIGINT) AS tier_point_amount,
+       json_extract_string(doc, '$.tiers[0].group_id') AS tier_group_id,
+       TRY_CAST(json_extract(doc, '$.tiers[0].remain') AS BIGINT) AS tier_remain
+FROM campaign_docs WHERE {_VALID_DOC}
+"""
+
+ISO_TIMESTAMP_PROMOTION_SQL = rf"""
+WITH d AS (SELECT doc_id, json_extract_string(doc, '$.updated_at') AS r FROM campaign_docs WHERE {_VALID_DOC})
+SELECT doc_id, r AS updated_raw,
+       CASE WHEN regexp_matches(r, '^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?Z$')
+            THEN CAST(replace(replace(r, 'T', ' '), 'Z', '') AS TIMESTAMP) END AS updated_ts,
+       regexp_matches(coalesce(r, ''), '^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?Z$') AS promoted
+FROM d
+"""
+
+DOCUMENT_FIELD_DISCOVERY_SQL = f"""
+WITH d AS (SELECT doc_id, ingested_at, json_keys(doc) AS ks FROM campaign_docs WHERE {_VALID_DOC}),
+k AS (SELECT doc_id, ingested_at, unnest(ks) AS field_name, unnest(generate_series(1, len(ks))) AS pos FROM d),
+f AS (SELECT field_name, min((ingested_at, doc_id, pos)) AS fk, count(DISTINCT doc_id) AS doc_count FROM k GROUP BY 1)
+SELECT field_name, fk[2] AS first_doc_id, CAST(row_number() OVER (ORDER BY fk) AS INTEGER) AS position, doc_count
+FROM f
+"""
+
+DOCUMENT_PARSE_QUARANTINE_SQL = rf"""
+SELECT doc_id, reason, ingested_at FROM (
+  SELECT doc_id, ingested_at, CASE
+    WHEN NOT {_VALID_DOC} THEN 'not_json'
+    WHEN json_extract_string(doc, '$._id."$oid"') IS NULL
+      OR json_extract_string(doc, '$._id."$oid"') <> doc_id THEN 'id_mismatch'
+    WHEN json_extract_string(doc, '$.pos_dt') IS NULL
+      OR NOT regexp_matches(json_extract_string(doc, '$.pos_dt'), '^\d{{4}}-\d{{2}}-\d{{2}}$')
+      OR try_cast(json_extract_string(doc, '$.pos_dt') AS DATE) IS NULL THEN 'no_pos_dt'
+    WHEN json_type(doc, '$.tiers') IS NOT NULL AND json_type(doc, '$.tiers') NOT IN ('ARRAY', 'NULL') THEN 'bad_tiers'
+  END AS reason FROM campaign_docs) WHERE reason IS NOT NULL
+"""

@@ -166,3 +166,96 @@ def purref_current_state_merge(spark: SparkSession, data_dir: str, split: _dt.da
     from dropline.sinks.merge import latest_snapshot
     return spark.read.parquet(latest_snapshot(spark, table)).select(
         "pur_ref_no", "version", "trns_date", "client_code", "fac_fee_amt", "update_date")
+
+
+# Reference SQL (DuckDB dialect) over the source tables, used to check the queries above.
+
+PURREF_SOURCE_READ_SQL = "SELECT * FROM purchase_refs"
+
+PURREF_DATED_QUERY_SQL = ("SELECT " + ", ".join(f"{c} AS {a}" for c, a in DATED_QUERY_COLUMNS)
+                          + " FROM purchase_refs WHERE trns_date = DATE '2024-03-28'")
+
+QUERY_CONTROL_RECORD_SQL = """
+SELECT count(*) AS record_count, TIMESTAMP '2024-03-29 02:00:00' AS "timestamp", '2024-03-28' AS pos_date
+FROM purchase_refs WHERE trns_date = DATE '2024-03-28'
+"""
+
+DUPLICATE_ROW_AUDIT_SQL = """
+SELECT pur_ref_no, version, trns_date, count(*) AS copies
+FROM purchase_refs
+GROUP BY pur_ref_no, org_code, pur_no, client_code, debtor_code, trns_date, doc_date, currency, fac_fee_amt,
+         fac_fee_wht, update_by, update_date, update_time, version, class_level, maturity_date, close_date,
+         are_reverse_ar, are_reverse_ap, prev_are_reverse_ar, prev_are_reverse_ap, remark
+HAVING count(*) > 1
+"""
+
+LATE_ROW_DATES_SQL = """
+SELECT trns_date,
+       count(*) FILTER (WHERE update_date > trns_date + INTERVAL 1 DAY) AS late_rows,
+       count(*) AS total_rows,
+       max(update_date) FILTER (WHERE update_date > trns_date + INTERVAL 1 DAY) AS last_update_date
+FROM purchase_refs GROUP BY trns_date
+HAVING count(*) FILTER (WHERE update_date > trns_date + INTERVAL 1 DAY) > 0
+"""
+
+DISTINCT_CLIENTS_PER_DATE_SQL = """
+SELECT trns_date, count(*) AS rows, count(DISTINCT client_code) AS clients, count(DISTINCT debtor_code) AS debtors
+FROM purchase_refs GROUP BY trns_date
+"""
+
+ZERO_PAD_IDENTIFIERS_SQL = """
+SELECT debtor_code, lpad(replace(debtor_code, ' ', '0'), CAST(greatest(length(debtor_code), 12) AS INTEGER), '0') AS padded
+FROM (SELECT DISTINCT debtor_code FROM purchase_refs WHERE debtor_code IS NOT NULL)
+"""
+
+DATE_PARTITION_COLUMNS_SQL = """
+SELECT d AS pos_dt, strftime(d, '%Y') AS ptn_yyyy, strftime(d, '%m') AS ptn_mm, strftime(d, '%d') AS ptn_dd,
+       lpad(CAST(quarter(d) AS VARCHAR), 2, '0') AS ptn_qtr, CAST(year(d) + 543 AS VARCHAR) AS ptn_yyyy_be
+FROM (SELECT trns_date AS d FROM purchase_refs UNION SELECT doc_date FROM purchase_refs) WHERE d IS NOT NULL
+"""
+
+BUSINESS_CALENDAR_SQL = """
+hol AS (SELECT DISTINCT CAST(trim(line, ' \t\r\n') AS DATE) AS d FROM holiday_files
+        WHERE trim(line, ' \t\r\n') <> ''),
+cal AS (SELECT CAST(g AS DATE) AS d FROM generate_series(DATE '2021-01-01', DATE '2027-12-31', INTERVAL 1 DAY) t(g)),
+cal2 AS (SELECT d, isodow(d) <= 5 AND d NOT IN (SELECT d FROM hol) AS bd FROM cal),
+cal3 AS (SELECT d, bd, sum(CASE WHEN bd THEN 1 ELSE 0 END) OVER (ORDER BY d) AS rk FROM cal2)
+"""
+
+BUSINESS_DAY_SHIFT_SQL = "WITH " + BUSINESS_CALENDAR_SQL + """,
+dates AS (SELECT DISTINCT trns_date FROM purchase_refs WHERE trns_date IS NOT NULL),
+grid AS (SELECT trns_date, n FROM dates, (VALUES (-2), (-1), (0), (1), (2)) v(n))
+SELECT g.trns_date, CAST(g.n AS INTEGER) AS n, t.d AS shifted, c.bd AS is_business_day
+FROM grid g JOIN cal3 c ON c.d = g.trns_date
+JOIN cal3 t ON t.bd AND t.rk = c.rk + g.n + CASE WHEN NOT c.bd AND g.n <= 0 THEN 1 ELSE 0 END
+"""
+
+NUMBERED_PARTS_SQL = """
+WITH o AS (
+  SELECT pur_ref_no, row_number() OVER (ORDER BY pur_ref_no ASC NULLS FIRST, version ASC NULLS FIRST,
+      org_code ASC NULLS FIRST, pur_no ASC NULLS FIRST, client_code ASC NULLS FIRST, debtor_code ASC NULLS FIRST,
+      trns_date ASC NULLS FIRST, doc_date ASC NULLS FIRST, currency ASC NULLS FIRST, fac_fee_amt ASC NULLS FIRST,
+      fac_fee_wht ASC NULLS FIRST, update_by ASC NULLS FIRST, update_date ASC NULLS FIRST,
+      update_time ASC NULLS FIRST, class_level ASC NULLS FIRST, maturity_date ASC NULLS FIRST,
+      close_date ASC NULLS FIRST, are_reverse_ar ASC NULLS FIRST, are_reverse_ap ASC NULLS FIRST,
+      prev_are_reverse_ar ASC NULLS FIRST, prev_are_reverse_ap ASC NULLS FIRST, remark ASC NULLS FIRST) - 1 AS i
+  FROM purchase_refs)
+SELECT CAST(i // 25000 AS INTEGER) AS part_number,
+       'extrct_purref_full_20240628_part-' || CAST(i // 25000 AS VARCHAR) || '.csv' AS file_name,
+       count(*) AS row_count, arg_min(pur_ref_no, i) AS first_pur_ref_no, arg_max(pur_ref_no, i) AS last_pur_ref_no
+FROM o GROUP BY i // 25000
+"""
+
+SCHEMA_DATE_FILTER_SQL = """
+SELECT 'run_log' AS table_name, true AS filtered, count(*) AS row_count FROM run_log WHERE pos_dt = '2024-03-28'
+UNION ALL
+SELECT 'purchase_refs', false, count(*) FROM purchase_refs
+"""
+
+CURRENT_STATE_MERGE_SQL = """
+SELECT pur_ref_no, version, trns_date, client_code, fac_fee_amt, update_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY pur_ref_no ORDER BY version DESC NULLS LAST,
+      update_date DESC NULLS LAST, update_time DESC NULLS LAST, trns_date DESC NULLS LAST,
+      client_code DESC NULLS LAST, fac_fee_amt DESC NULLS LAST) AS rn
+  FROM purchase_refs) WHERE rn = 1
+"""

@@ -85,3 +85,47 @@ def run_log_partition_scan(spark: SparkSession, data_dir: str, pos_dt: str = "20
     return (spark.read.schema(RUN_LOG_SCHEMA).parquet(table)
             .where(F.col("pos_dt") == F.lit(pos_dt))
             .select("job_nm", "job_status", "job_start_datetime", "job_end_datetime", "extract_file_path"))
+
+
+# Reference SQL (DuckDB dialect) for the run-log queries.
+
+FAILED_RUN_RESTART_LIST_SQL = """
+WITH r AS (SELECT trim(job_nm) AS job_nm, trim(pos_dt) AS pos_dt, job_start_datetime AS s,
+                  upper(trim(job_status)) AS st, job_message FROM run_log),
+k AS (SELECT *, row_number() OVER (PARTITION BY job_nm, pos_dt ORDER BY s DESC NULLS LAST,
+                 CASE st WHEN 'FAILED' THEN 1 WHEN 'RUNNING' THEN 2 ELSE 3 END, st, job_message ASC NULLS LAST) AS rn,
+             max(s) OVER (PARTITION BY job_nm, pos_dt) AS ms FROM r),
+g AS (SELECT job_nm, pos_dt, count(*) AS runs, count(*) FILTER (WHERE st = 'FAILED') AS failed_runs,
+             bool_or(st = 'SUCCESS' AND (s = ms OR ms IS NULL)) AS any_ok FROM k GROUP BY 1, 2)
+SELECT g.job_nm, g.pos_dt, k.st AS last_status, g.runs, g.failed_runs, k.job_message AS last_message
+FROM g JOIN k ON k.job_nm = g.job_nm AND k.pos_dt = g.pos_dt AND k.rn = 1 WHERE NOT g.any_ok
+"""
+
+JOB_BYTES_BY_MONTH_SQL = """
+WITH r AS (SELECT job_nm, substr(pos_dt, 1, 7) AS month, extract_file_path AS p, files_size AS z FROM run_log
+           WHERE upper(trim(job_status)) = 'SUCCESS'),
+runs AS (SELECT job_nm, month, count(*) AS runs FROM r GROUP BY 1, 2),
+pairs AS (SELECT job_nm, month, p[i] AS path, coalesce(z[i], 0) AS size
+          FROM (SELECT job_nm, month, p, z, generate_subscripts(p, 1) AS i FROM r WHERE p IS NOT NULL)),
+agg AS (SELECT job_nm, month, count(*) AS files, count(DISTINCT path) AS distinct_files, sum(size) AS bytes
+        FROM pairs WHERE path IS NOT NULL AND path <> '' GROUP BY 1, 2)
+SELECT runs.job_nm, runs.month, runs.runs, coalesce(agg.files, 0) AS files,
+       coalesce(agg.distinct_files, 0) AS distinct_files, CAST(coalesce(agg.bytes, 0) AS BIGINT) AS bytes
+FROM runs LEFT JOIN agg USING (job_nm, month)
+"""
+
+RUN_LOG_PARTITION_SCAN_SQL = """
+SELECT job_nm, job_status, job_start_datetime, job_end_datetime, extract_file_path FROM run_log
+WHERE pos_dt = '2024-03-28'
+"""
+
+RUN_STATUS_SQL = """
+WITH r AS (SELECT job_nm, pos_dt, job_start_datetime, upper(trim(job_status)) AS st,
+                  CASE upper(trim(job_status)) WHEN 'SUCCESS' THEN 4 WHEN 'FAILED' THEN 3 WHEN 'RUNNING' THEN 2
+                       ELSE 1 END AS rk FROM run_log),
+k AS (SELECT *, row_number() OVER (PARTITION BY job_nm, pos_dt
+                                   ORDER BY job_start_datetime DESC NULLS LAST, rk DESC, st DESC) AS rn FROM r)
+SELECT job_nm, pos_dt, count(*) AS runs, max(job_start_datetime) AS latest_start,
+       max(CASE WHEN rn = 1 THEN st END) AS latest_status, bool_or(st = 'SUCCESS') AS succeeded_once
+FROM k GROUP BY job_nm, pos_dt
+"""

@@ -42,3 +42,39 @@ def export_value_rendering(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.coalesce(bool_text(F.when(F.col("status").isNotNull(), done)), F.lit("")).alias("done_text"),
                      F.coalesce(float_text(F.col("bytes_transferred") / F.lit(1_000_000.0)), F.lit("")).alias(
                          "ratio_text"))
+
+
+# Reference SQL (DuckDB dialect) for the transfer queries.
+
+FINAL_ATTEMPTS_SQL = """
+t AS (SELECT DISTINCT * FROM transfer_status),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY attempt DESC, transfer_id DESC) AS rn,
+             first_value(started_at) OVER (PARTITION BY file_path ORDER BY attempt ASC, transfer_id ASC) AS first_start
+      FROM t)
+"""
+
+TRANSFER_FINAL_STATUS_SQL = "WITH " + FINAL_ATTEMPTS_SQL + """
+SELECT r.file_path, a.attempts, r.attempt AS final_attempt, upper(trim(r.status)) AS final_status,
+       r.bytes_transferred, r.ended_at, CAST(date_sub('second', r.first_start, r.ended_at) AS BIGINT) AS duration_seconds
+FROM r JOIN (SELECT file_path, count(DISTINCT transfer_id) AS attempts FROM t GROUP BY 1) a USING (file_path)
+WHERE rn = 1
+"""
+
+DELIVERY_AUDIT_SQL = "WITH " + FINAL_ATTEMPTS_SQL + """,
+f AS (SELECT job_nm, pos_dt, file_path, upper(trim(status)) AS st, bytes_transferred FROM r WHERE rn = 1),
+g AS (SELECT job_nm, pos_dt, count(*) AS files, count(*) FILTER (WHERE st = 'COMPLETED') AS completed,
+             count(*) FILTER (WHERE st IN ('FAILED', 'CANCELLED')) AS failed,
+             CAST(coalesce(sum(CASE WHEN st = 'COMPLETED' THEN coalesce(bytes_transferred, 0) ELSE 0 END), 0)
+                  AS BIGINT) AS bytes
+      FROM f GROUP BY job_nm, pos_dt)
+SELECT g.job_nm, g.pos_dt, g.files, g.completed, g.failed, g.bytes,
+       (g.failed = 0 AND g.completed = g.files
+        AND (coalesce(j.allow_zero_file, false) OR (g.files > 0 AND g.bytes > 0))) AS passed
+FROM g LEFT JOIN extract_jobs j USING (job_nm)
+"""
+
+EXPORT_CASTS_SQL = """
+SELECT transfer_id, CAST(attempt AS VARCHAR) AS attempt_text, CAST(bytes_transferred AS VARCHAR) AS bytes_text,
+       date_trunc('second', started_at) AS started_sec, date_trunc('second', ended_at) AS ended_sec
+FROM transfer_status
+"""
