@@ -4,9 +4,10 @@ The inbox is a Structured Streaming file source (``binaryFile``: one row per
 complete file, bytes untouched). Progress lives in the checkpoint, so a restart
 resumes after the last committed batch. Each micro-batch's result is written to
 its own ``batch=<id>`` folder with overwrite, so a batch replayed after a failure
-replaces its own output instead of adding to it. Processed files are moved to
-an archive folder by the source (``cleanSource``). Producers must move files
-into the inbox complete (rename), never write them in place.
+replaces its own output instead of adding to it. After its result is written,
+the batch moves its own input files to the archive folder (the file source's
+``cleanSource`` would only do so when the following batch starts). Producers must
+move files into the inbox complete (rename), never write them in place.
 """
 
 from __future__ import annotations
@@ -45,16 +46,22 @@ def run_inbox(spark: SparkSession, inbox: str, checkpoint: str, sink: str, archi
               process: Callable[[DataFrame], DataFrame] = card_file_summary,
               max_files_per_trigger: int | None = None) -> None:
     """Process every complete file now in the inbox, then stop (``availableNow``)."""
+    from dropline.session import fs
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("cleanSource", "archive").option("sourceArchiveDir", archive))
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(inbox)
 
+    h = fs(spark)
+    h.mkdirs(archive)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (process(batch).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}"))
+        for row in batch.select("path").distinct().collect():
+            if h.exists(row.path):
+                h.rename(row.path, f"{archive.rstrip('/')}/{row.path.rsplit('/', 1)[-1]}")
 
     q = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
