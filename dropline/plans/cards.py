@@ -305,3 +305,14 @@ keys AS (SELECT file_name, nullif(trim(substr(text, 66, 32)), '') AS k FROM t
 SELECT k AS wrapped_key, count(DISTINCT file_name) AS file_count, min(file_name) AS first_file, count(*) AS line_count
 FROM keys WHERE k IS NOT NULL AND k NOT IN (SELECT wrapped_key FROM key_vault) GROUP BY k
 """
+
+
+def quarantine_failed_trailers(spark: SparkSession, lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write the lines of files whose trailer count is wrong or missing to a quarantine table.
+
+    Returns the lines of the files that passed, for key collection.
+    """
+    status = trailer_status(lines)
+    bad = status.where(F.col("status") != "ok").select("file_name", "status")
+    lines.join(bad, "file_name").write.mode("overwrite").parquet(quarantine_path)
+    return lines.join(bad.select("file_name"), "file_name", "left_anti")

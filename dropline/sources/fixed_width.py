@@ -49,8 +49,15 @@ def enable_single_byte_charsets(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
 
 
+_STANDARD_CHARSETS = {"utf-8", "us-ascii", "iso-8859-1", "utf-16", "utf-16be", "utf-16le", "utf-32"}
+
+
 def decode_line(line: Column, encoding: str = "windows-1252") -> Column:
     """Decode raw line bytes (or text holding the raw bytes) in a single-byte encoding."""
+    if encoding.lower() not in _STANDARD_CHARSETS:
+        active = SparkSession.getActiveSession()
+        if active is not None:
+            enable_single_byte_charsets(active)
     return F.decode(line.cast("binary"), encoding)
 
 
