@@ -280,3 +280,13 @@ SELECT doc_id, reason, ingested_at FROM (
     WHEN json_type(doc, '$.tiers') IS NOT NULL AND json_type(doc, '$.tiers') NOT IN ('ARRAY', 'NULL') THEN 'bad_tiers'
   END AS reason FROM campaign_docs) WHERE reason IS NOT NULL
 """
+
+DAILY_CAMPAIGN_CSV_EXTRACT_SQL = f"""
+WITH n AS (SELECT count(*) AS c FROM campaign_docs
+           WHERE {_VALID_DOC} AND json_extract_string(doc, '$.pos_dt') = '2024-03-28'),
+p AS (SELECT CAST(range AS INTEGER) AS part_number FROM range(0, CAST(greatest(ceil((SELECT c FROM n) / 10000.0), 1) AS BIGINT)))
+SELECT part_number, 'extrct_campaign_20240328_part-' || part_number || '.csv' AS file_name,
+       CAST(least(10000, (SELECT c FROM n) - 10000 * part_number) AS BIGINT) AS row_count,
+       (SELECT c FROM n) AS control_count, true AS reconciled
+FROM p
+"""

@@ -285,3 +285,52 @@ def full_table_export(spark: SparkSession, data_dir: str, table: str = "lineitem
     job = JobSpec(f"extrct_{table}_full", "bulk", "table", table, naming.base, "part", batch_size, "csv", "|", "ALL",
                   True, True, False, 0, None, None, None)
     return part_report(spark, ExtractRun(job, pos_dt, out, None, res, "SUCCESS"))
+
+
+# Reference SQL (DuckDB dialect) for the extract reports: rows of the date, cut into parts.
+
+DAILY_PURREF_EXTRACT_SQL = """
+WITH n AS (SELECT count(*) AS c FROM purchase_refs WHERE trns_date = DATE '2024-03-28'),
+p AS (SELECT CAST(range AS INTEGER) AS part_number FROM range(0, CAST(greatest(ceil((SELECT c FROM n) / 100000.0), 1) AS BIGINT)))
+SELECT part_number, 'extrct_purref_20240328_part-' || part_number || '.csv' AS file_name,
+       CAST(least(100000, (SELECT c FROM n) - 100000 * part_number) AS BIGINT) AS row_count,
+       (SELECT c FROM n) AS control_count, true AS reconciled
+FROM p
+"""
+
+HOT_CLIENT_EXTRACT_SQL = """
+WITH r AS (SELECT fac_fee_amt, row_number() OVER (ORDER BY pur_ref_no, org_code, pur_no, client_code, debtor_code,
+              trns_date, doc_date, currency, fac_fee_amt, fac_fee_wht, update_by, update_date, update_time, version,
+              class_level, maturity_date, close_date, are_reverse_ar, are_reverse_ap, prev_are_reverse_ar,
+              prev_are_reverse_ap, remark) - 1 AS i
+           FROM purchase_refs WHERE client_code = 'C0000007' AND trns_date = DATE '2024-03-28'),
+g AS (SELECT CAST(i // 50000 AS INTEGER) AS part_number, count(*) AS row_count,
+             CAST(coalesce(sum(fac_fee_amt), 0) AS DECIMAL(28, 2)) AS fee_total FROM r GROUP BY 1)
+SELECT part_number, 'extrct_purref_hot_20240328_part-' || part_number || '.csv' AS file_name, row_count, fee_total
+FROM g
+UNION ALL
+SELECT 0, 'extrct_purref_hot_20240328_part-0.csv', 0, CAST(0 AS DECIMAL(28, 2)) WHERE NOT EXISTS (SELECT 1 FROM r)
+"""
+
+DATE_RANGE_BACKFILL_SQL = """
+WITH hol AS (SELECT DISTINCT CAST(trim(line, ' \t\r\n') AS DATE) AS d FROM holiday_files
+             WHERE trim(line, ' \t\r\n') <> ''),
+days AS (SELECT CAST(g AS DATE) AS pos_dt FROM generate_series(DATE '2024-03-01', DATE '2024-03-31', INTERVAL 1 DAY) t(g)
+         WHERE isodow(g) <= 5 AND CAST(g AS DATE) NOT IN (SELECT d FROM hol)),
+c AS (SELECT d.pos_dt, count(p.trns_date) AS record_count FROM days d
+      LEFT JOIN purchase_refs p ON p.trns_date = d.pos_dt GROUP BY d.pos_dt)
+SELECT pos_dt, record_count, CAST(greatest(ceil(record_count / 1000.0), 1) AS INTEGER) AS part_count,
+       CAST(CASE WHEN record_count = 0 THEN 0 ELSE record_count - 1000 * ((record_count - 1) // 1000) END AS BIGINT)
+         AS last_part_rows,
+       true AS reconciled
+FROM c
+"""
+
+EMPTY_RESULT_POLICY_SQL = """
+WITH n AS (SELECT count(*) AS c FROM purchase_refs WHERE trns_date = DATE '2024-07-01')
+SELECT j.job_nm, n.c AS record_count,
+       CASE WHEN n.c > 0 THEN 'written' WHEN j.allow_zero_record THEN 'header_only' ELSE 'failed' END AS outcome,
+       CAST(CASE WHEN n.c > 0 THEN greatest(ceil(n.c / j.batch_size), 1) WHEN j.allow_zero_record THEN 1 ELSE 0 END
+            AS INTEGER) AS files
+FROM extract_jobs j, n WHERE j.job_nm IN ('extrct_purref_d', 'extrct_purref_full_d')
+"""
