@@ -141,11 +141,18 @@ def file_derived_control_records(file_lines: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("file_name")), ",").alias("source_file_name"))
 
 
-def file_derived_control(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control records of the inbound card files grouped by the date in their names."""
+def file_derived_control(spark: SparkSession, data_dir: str, generated: str = "20240329") -> DataFrame:
+    """Control records of the inbound card files grouped by the date in their names.
+
+    The records are also written, fully quoted with the generation date, as one
+    control file; no matching file fails the run.
+    """
+    from dropline.sinks.control import write_file_derived_control
     lines = _lines(spark, data_dir)
     per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-    return file_derived_control_records(per_file)
+    records = file_derived_control_records(per_file)
+    write_file_derived_control(spark, records, generated, f"{new_work_dir(spark, 'file_control')}/cardkey.ctl")
+    return records
 
 
 def _day_files(lines: DataFrame, pos_dt: _dt.date) -> DataFrame:

@@ -106,10 +106,14 @@ def docs_of_date(spark: SparkSession, data_dir: str, pos_dt: str) -> DataFrame:
 def document_control_record(spark: SparkSession, data_dir: str, pos_dt: str = "2024-03-28",
                             clock: _dt.datetime = DEFAULT_CLOCK) -> DataFrame:
     """Count of the date's documents with the run clock and date, picked by field name."""
+    from dropline.sinks.control import write_control_record
     epoch = int(clock.replace(tzinfo=_dt.timezone.utc).timestamp())
-    return docs_of_date(spark, data_dir, pos_dt).agg(
+    record = docs_of_date(spark, data_dir, pos_dt).agg(
         F.count(F.lit(1)).alias("record_count"), F.timestamp_seconds(F.lit(epoch)).alias("timestamp"),
         F.lit(pos_dt).alias("pos_date"))
+    write_control_record(spark, record, f"{new_work_dir(spark, 'document_control')}/"
+                                        f"extrct_campaign_ctl_{pos_dt.replace('-', '')}.ctl")
+    return record
 
 
 def quarantine_reasons(docs: DataFrame) -> DataFrame:

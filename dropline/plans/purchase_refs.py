@@ -30,9 +30,17 @@ DATED_QUERY_SQL = ("SELECT " + ", ".join(f"{c} AS {a}" for c, a in DATED_QUERY_C
                    + " FROM purchase_ref_view WHERE trns_date = :pos_dt")
 
 
-def purref_source_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole purchase-reference source with its declared schema, row for row."""
-    return read_table(spark, data_dir, SOURCE)
+SOURCE_READ_QUERY = "SELECT * FROM purchase_ref_view"
+
+
+def purref_source_read(spark: SparkSession, data_dir: str, query: str = SOURCE_READ_QUERY) -> DataFrame:
+    """The whole purchase-reference source with its declared schema, row for row.
+
+    The source query runs against the registered view; query text that does not
+    parse or resolve fails before any row is returned. The scan is split by file
+    blocks, so the read is parallel whatever the source size.
+    """
+    return run_source_query(spark, read_table(spark, data_dir, SOURCE), "purchase_ref_view", query, {})
 
 
 def run_source_query(spark: SparkSession, source: DataFrame, view: str, query: str, args: dict) -> DataFrame:
@@ -52,11 +60,21 @@ def purref_dated_query(spark: SparkSession, data_dir: str, pos_dt: _dt.date = _d
 
 def query_control_record(spark: SparkSession, data_dir: str, pos_dt: str = "2024-03-28",
                          clock: _dt.datetime = DEFAULT_CLOCK,
-                         names: tuple[str, str, str] = ("record_count", "timestamp", "pos_date")) -> DataFrame:
-    """The SQL extract's control record: count of the date's rows, run clock and date, named by position."""
+                         names: tuple[str, str, str] = ("record_count", "timestamp", "pos_date"),
+                         out_dir: str | None = None) -> DataFrame:
+    """The SQL extract's control record: count of the date's rows, run clock and date, named by position.
+
+    The record is also written as ``extrct_purref_<yyyyMMdd>.ctl`` (fully quoted, with
+    header) into ``out_dir``; a rerun replaces that file.
+    """
+    from dropline.session import new_work_dir
+    from dropline.sinks.control import write_control_record
     rows = read_table(spark, data_dir, SOURCE).where(F.col("trns_date") == F.lit(pos_dt).cast("date"))
     epoch = int(clock.replace(tzinfo=_dt.timezone.utc).timestamp())
-    return rows.agg(F.count(F.lit(1)), F.timestamp_seconds(F.lit(epoch)), F.lit(pos_dt)).toDF(*names)
+    record = rows.agg(F.count(F.lit(1)), F.timestamp_seconds(F.lit(epoch)), F.lit(pos_dt)).toDF(*names)
+    out = out_dir or new_work_dir(spark, "query_control")
+    write_control_record(spark, record, f"{out}/extrct_purref_{pos_dt.replace('-', '')}.ctl")
+    return record
 
 
 def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,3 +45,24 @@ def write_file_derived_control(spark: SparkSession, records: DataFrame, generate
     fs(spark).write_bytes(tmp, ("\n".join(lines) + "\n").encode("utf-8"))
     fs(spark).rename(tmp, path)
     return path
+
+
+def write_control_record(spark: SparkSession, record: DataFrame, path: str, dialect: Dialect = Dialect()) -> str:
+    """Write a one-row control record (header plus row) in ``dialect``; a rerun replaces the file.
+
+    Timestamps are written as ``yyyy-MM-dd HH:mm:ss``.
+    """
+    from dropline.functions.render import value_text
+    from dropline.session import fs as _fs
+    cols = record.columns
+    text_row = record.select(*[value_text(F.col(f"`{c}`"), record.schema[c].dataType).alias(c) for c in cols]).collect()
+    if len(text_row) != 1:
+        raise ValueError(f"a control record has one row, got {len(text_row)}")
+    body = header_line(cols, dialect) + dialect.line_end + header_line(_text(text_row[0]), dialect) + dialect.line_end
+    h = _fs(spark)
+    tmp = f"{path}.inprogress"
+    h.write_bytes(tmp, body.encode("utf-8"))
+    if h.exists(path):
+        h.delete(path)
+    h.rename(tmp, path)
+    return path

@@ -84,3 +84,20 @@ def test_jdbc_partitioned_read_needs_bounds(spark):
     from dropline.sources.jdbc import jdbc_query
     with pytest.raises(ValueError):
         jdbc_query(spark, "jdbc:none", "SELECT 1", partition_column="id")
+
+
+def test_invalid_source_query_fails(spark, sf001):
+    from dropline.plans.purchase_refs import purref_dated_query, purref_source_read
+    with pytest.raises(Exception):
+        purref_source_read(spark, sf001, "SELEC * FROM purchase_ref_view")
+    with pytest.raises(Exception):
+        purref_source_read(spark, sf001, "SELECT no_such_column FROM purchase_ref_view")
+    assert purref_dated_query(spark, sf001).count() == spark.read.parquet(f"{sf001}/purchase_refs.parquet") \
+        .where("trns_date = DATE'2024-03-28'").count()
+
+
+def test_dated_query_filter_reaches_the_scan(spark, sf001):
+    from dropline.plans.purchase_refs import purref_dated_query
+    plan = purref_dated_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(trns_date), EqualTo(trns_date,2024-03-28)]" in plan
+    assert "remark" not in plan.split("ReadSchema:")[1]
