@@ -19,7 +19,13 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in its lo
 
 
 def with_row_ordinal(df: DataFrame, order_by: list[Column], ordinal_col: str = "row_ordinal") -> DataFrame:
-    """Add a 0-based global ordinal following ``order_by`` (ties broken arbitrarily).
+    """Add a 0-based global ordinal following ``order_by`` (ties broken arbitrarily)."""
+    return ordinal_with_total(df, order_by, ordinal_col)[0]
+
+
+def ordinal_with_total(df: DataFrame, order_by: list[Column],
+                       ordinal_col: str = "row_ordinal") -> tuple[DataFrame, int]:
+    """``with_row_ordinal`` plus the total row count, known from the per-partition counts.
 
     The sorted rows, tagged with their partition and local position, are written
     once as a Parquet table in the shared folder; that cuts the lineage, so a lost
@@ -43,16 +49,22 @@ def with_row_ordinal(df: DataFrame, order_by: list[Column], ordinal_col: str = "
     out = (stored.join(F.broadcast(off), "_pid")
            .withColumn(ordinal_col, F.col("_offset") + F.col("_local"))
            .drop("_pid", "_local", "_offset"))
-    return out
+    return out, run
 
 
 def assign_parts(df: DataFrame, order_by: list[Column], batch_size: int,
                  part_col: str = "part_number", ordinal_col: str = "row_ordinal") -> DataFrame:
     """Add ``row_ordinal`` and ``part_number``: row i goes to part floor(i / batch_size)."""
+    return parts_with_total(df, order_by, batch_size, part_col, ordinal_col)[0]
+
+
+def parts_with_total(df: DataFrame, order_by: list[Column], batch_size: int, part_col: str = "part_number",
+                     ordinal_col: str = "row_ordinal") -> tuple[DataFrame, int]:
+    """``assign_parts`` plus the total row count."""
     if batch_size <= 0:
         raise ValueError("batch_size must be positive")
-    out = with_row_ordinal(df, order_by, ordinal_col)
-    return out.withColumn(part_col, F.floor(F.col(ordinal_col) / F.lit(batch_size)).cast("int"))
+    out, total = ordinal_with_total(df, order_by, ordinal_col)
+    return out.withColumn(part_col, F.floor(F.col(ordinal_col) / F.lit(batch_size)).cast("int")), total
 
 
 def all_columns_order(df: DataFrame, first: list[str] | None = None) -> list[Column]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dropline.functions.render import Dialect, header_line, render_line
-from dropline.operators.parts import all_columns_order, assign_parts, with_row_ordinal
+from dropline.operators.parts import all_columns_order, parts_with_total, with_row_ordinal
 from dropline.session import fs, new_work_dir
 from dropline.sinks.naming import DatedNaming
 from dropline.sinks.publish import publish
@@ -93,8 +93,7 @@ def export_delimited(df: DataFrame, out_dir: str, naming: DatedNaming, batch_siz
     order = order_by or all_columns_order(data)
     if not naming.numbered:
         batch_size = 2 ** 62
-    parted = assign_parts(data, order, batch_size)
-    total = parted.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    parted, total = parts_with_total(data, order, batch_size)
     if total == 0 and not allow_zero_record:
         raise EmptyResultError(f"no rows for {naming.base} on {naming.pos_dt}")
     part_count = max(1, -(-total // batch_size))

@@ -108,3 +108,33 @@ def test_delivery_is_idempotent_and_keeps_zero_byte_files(spark, tmp_dir):
     assert os.path.exists(f"{d}/src/a.csv")
     deliver_files(manifest, delete_source=True).collect()
     assert not os.path.exists(f"{d}/src/a.csv") and os.path.exists(f"{d}/dst/a.csv")
+
+
+def test_inbound_preparation_unzips_decrypts_and_builds_key_file(spark, tmp_dir):
+    from dropline.operators.keys import KeyTableService
+    from dropline.plans.common import JobSpec
+    from dropline.plans.inbound import inbound_preparation
+    import datetime as dt
+    d = local_path(tmp_dir)
+    key = bytes.fromhex("000102030405060708090a0b0c0d0e0f")
+    # Made-up card key file: a header carrying a share key at offset 66, one body line and a trailer.
+    header = b"H01" + b" " * 62 + b"S" * 32
+    text = b"\r\n".join([header, b"D01" + b" " * 79 + b"K" * 32, b"T010000000001"])
+    enc = spark.createDataFrame([(bytearray(text),)], "b binary").select(
+        F.aes_encrypt("b", F.unhex(F.lit(key.hex())), F.lit("ECB"), F.lit("PKCS")).alias("e")).first().e
+    _zip(f"{d}/in.zip", {"cardkey_20240328_1.txt.gpg": bytes(enc)})
+    vault = spark.createDataFrame([("S" * 32, "0123456789abcdef0123456789abcdef")], "wrapped_key string, clear_key string")
+    job = JobSpec("inbnd_hdr", "cards", "archive", "cardkey", "cardkey_header", None, 10, "key", "|", "MINIMAL",
+                  True, False, False, 0, 0, 1, "header")
+    keys = spark.createDataFrame([("cards", bytearray(key))], "system string, key binary")
+    run = inbound_preparation(spark, f"{tmp_dir}/in.zip", job, dt.date(2024, 3, 28), dt.date(2024, 3, 29),
+                              KeyTableService(vault), f"{tmp_dir}/work", f"{tmp_dir}/lake", keys, F.lit("cards"))
+    assert run.status == "SUCCESS"
+    rows = run.key_table.collect()
+    assert len(rows) == 1 and rows[0].encrypted_key is not None and rows[0].data_file_name == "cardkey_header_20240328.key"
+    names = sorted(r.file_location.rsplit("/", 1)[-1] for r in run.manifest.collect())
+    assert names == ["cardkey_20240328_1_decrypted.txt", "cardkey_header_20240328.key"]
+    assert all(r.status == "Completed" for r in run.delivered.collect())
+    missing = inbound_preparation(spark, f"{tmp_dir}/in.zip", job, dt.date(2024, 3, 28), dt.date(2024, 3, 29),
+                                  KeyTableService(vault.limit(0)), f"{tmp_dir}/work2", None, keys, F.lit("cards"))
+    assert missing.status == "FAILED" and not os.path.exists(f"{d}/work2/keys/cardkey_header_20240328.key")
