@@ -7,8 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dropline.functions.documents import (flatten_fields, is_json_object, normalise_documents, parse_campaign,
-                                          promote_iso_utc, top_level_text, valid_date_text)
+from dropline.functions.documents import (campaign_fields, flatten_fields, is_json_object, normalise_documents,
+                                          object_text, parse_once, promote_iso_utc, top_level_text, valid_date_text)
 from dropline.functions.render import Dialect
 from dropline.plans.common import DEFAULT_CLOCK, load_job, resolve_pos_dt
 from dropline.session import new_work_dir, ship_package
@@ -27,18 +27,24 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DOCS)
 
 
+def variant_docs(docs: DataFrame) -> DataFrame:
+    """Documents parsed once into a VARIANT ``v`` with ``parsed`` (one JSON object) and the typed record ``c``."""
+    df = parse_once(docs, F.try_parse_json(F.col("doc")), "v")
+    df = df.withColumn("parsed", object_text(F.col("doc"), F.col("v")))
+    fields = campaign_fields(F.col("v"))
+    return df.withColumn("c", F.when(F.col("parsed"), F.struct(*[c.alias(n) for n, c in fields.items()])))
+
+
 def parsed_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that are one JSON object, with the typed record in ``c``."""
-    return _docs(spark, data_dir).where(is_json_object(F.col("doc"))).withColumn("c", parse_campaign(F.col("doc")))
+    """Documents that are one JSON object, with the typed record in ``c`` (each document parsed once)."""
+    return variant_docs(_docs(spark, data_dir)).where("parsed")
 
 
 def campaign_doc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document parsed into a typed record; documents that do not parse keep only their id."""
-    df = _docs(spark, data_dir).withColumn("parsed", is_json_object(F.col("doc")))
-    c = F.when(F.col("parsed"), parse_campaign(F.col("doc")))
-    df = df.withColumn("c", c)
-    created = F.date_trunc("millisecond", F.try_to_timestamp(F.col("c.created_at.$date"))).cast("timestamp")
-    return df.select("doc_id", "parsed", F.col("c._id.$oid").alias("oid"),
+    df = variant_docs(_docs(spark, data_dir))
+    created = F.date_trunc("millisecond", F.try_to_timestamp(F.col("c.created_at"))).cast("timestamp")
+    return df.select("doc_id", "parsed", F.col("c.oid").alias("oid"),
                      *[F.col(f"c.{n}").alias(n) for n in SCALAR_FIELDS], F.col("c.pos_dt").alias("pos_dt"),
                      created.alias("created_at"), F.col("c.tiers").alias("tiers"))
 
@@ -46,7 +52,7 @@ def campaign_doc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_tier_projection(parsed: DataFrame) -> DataFrame:
     """Scalar fields plus element 0 of ``tiers`` (null for a missing, null or empty array)."""
     first = F.get(F.col("c.tiers"), 0)
-    return parsed.select(F.col("c._id.$oid").alias("_id"), *[F.col(f"c.{n}").alias(n) for n in SCALAR_FIELDS],
+    return parsed.select(F.col("c.oid").alias("_id"), *[F.col(f"c.{n}").alias(n) for n in SCALAR_FIELDS],
                          *[first[f].alias(f"tier_{f}") for f in TIER_FIELDS])
 
 
@@ -65,7 +71,8 @@ def run_stamp_fields(spark: SparkSession, data_dir: str, pos_date: str = "2024-0
 def ragged_document_flatten(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Documents aligned to a column list by top-level field name."""
     names = columns or RAGGED_COLUMNS
-    df = _docs(spark, data_dir).where(is_json_object(F.col("doc"))).withColumn("m", top_level_text(F.col("doc")))
+    df = parse_once(_docs(spark, data_dir), top_level_text(F.col("doc")), "m")
+    df = df.where(object_text(F.col("doc"), F.col("m")))
     return df.select("doc_id", *flatten_fields(F.col("m"), names))
 
 
@@ -75,7 +82,8 @@ def document_field_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     Keys come from the raw text (document order). Per key a partial aggregate keeps
     the earliest (ingested_at, doc_id, position); only the distinct keys are ranked.
     """
-    df = _docs(spark, data_dir).where(is_json_object(F.col("doc")))
+    t = F.trim("doc")
+    df = _docs(spark, data_dir).where(t.startswith("{") & t.endswith("}"))
     keys = df.select("doc_id", "ingested_at", F.posexplode(F.json_object_keys("doc")).alias("pos", "field_name"))
     per = keys.groupBy("field_name").agg(F.min(F.struct("ingested_at", "doc_id", "pos")).alias("_f"),
                                          F.countDistinct("doc_id").alias("doc_count"))
@@ -86,7 +94,8 @@ def document_field_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iso_timestamp_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """``updated_at`` promoted to an instant when it is ISO-8601 UTC text, else left as text only."""
-    df = _docs(spark, data_dir).where(is_json_object(F.col("doc"))).withColumn("m", top_level_text(F.col("doc")))
+    df = parse_once(_docs(spark, data_dir), top_level_text(F.col("doc")), "m")
+    df = df.where(object_text(F.col("doc"), F.col("m")))
     raw = F.element_at(F.col("m"), F.lit("updated_at"))
     return df.select("doc_id", raw.alias("updated_raw"), promote_iso_utc(raw).alias("updated_ts")) \
         .withColumn("promoted", F.col("updated_ts").isNotNull())
@@ -95,8 +104,8 @@ def iso_timestamp_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extended JSON rewritten into plain compact JSON at any depth, key order kept."""
     ship_package(spark)
-    df = _docs(spark, data_dir).where(is_json_object(F.col("doc")))
-    return df.select("doc_id", normalise_documents(F.col("doc")).alias("doc_json"))
+    out = _docs(spark, data_dir).select("doc_id", normalise_documents(F.col("doc")).alias("doc_json"))
+    return out.where(F.col("doc_json").isNotNull())
 
 
 def docs_of_date(spark: SparkSession, data_dir: str, pos_dt: str) -> DataFrame:
@@ -118,16 +127,17 @@ def document_control_record(spark: SparkSession, data_dir: str, pos_dt: str = "2
 
 def quarantine_reasons(docs: DataFrame) -> DataFrame:
     """Add ``reason``: the first failed check (not_json, id_mismatch, no_pos_dt, bad_tiers) or null."""
-    v = F.try_parse_json(F.col("doc"))
+    docs = parse_once(docs, F.try_parse_json(F.col("doc")), "_v")
+    v = F.col("_v")
     oid = F.try_variant_get(v, '$._id["$oid"]', "string")
     pos = F.try_variant_get(v, "$.pos_dt", "string")
     tiers = F.try_variant_get(v, "$.tiers", "variant")
     bad_tiers = tiers.isNotNull() & ~F.is_variant_null(tiers) & ~F.schema_of_variant(tiers).startswith("ARRAY")
-    reason = (F.when(~is_json_object(F.col("doc")), "not_json")
+    reason = (F.when(~object_text(F.col("doc"), v), "not_json")
               .when(oid.isNull() | (oid != F.col("doc_id")), "id_mismatch")
               .when(pos.isNull() | ~valid_date_text(pos), "no_pos_dt")
               .when(bad_tiers, "bad_tiers"))
-    return docs.withColumn("reason", reason)
+    return docs.withColumn("reason", reason).drop("_v")
 
 
 def document_parse_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -6,9 +6,9 @@ import json
 
 from pyspark.sql import functions as F
 
-from dropline.functions.documents import (flatten_fields, is_json_object, normalise_document_text, parse_campaign,
-                                          promote_iso_utc, top_level_text)
-from dropline.plans.documents import first_tier_projection
+from dropline.functions.documents import (flatten_fields, is_json_object, normalise_document_text, promote_iso_utc,
+                                          top_level_text)
+from dropline.plans.documents import first_tier_projection, variant_docs
 
 # Made-up campaign documents: an empty tiers array, a missing field, an explicit null, a key only in the last one.
 DOCS = [
@@ -32,7 +32,7 @@ def test_is_json_object(spark):
 
 
 def test_first_tier_projection_handles_empty_null_and_missing(spark):
-    parsed = _docs(spark).where(is_json_object(F.col("doc"))).withColumn("c", parse_campaign(F.col("doc")))
+    parsed = variant_docs(_docs(spark)).where("parsed")
     got = {r._id: r for r in first_tier_projection(parsed).collect()}
     assert got["a1"].tier_tier_id is None and got["a1"].cis_id == "000123"
     assert (got["a2"].campaign_id, got["a2"].tier_tier_id, got["a2"].tier_start_progress,
@@ -66,3 +66,9 @@ def test_promote_iso_utc(spark):
     got = [r.t for r in df.select(promote_iso_utc(F.col("v")).alias("t")).collect()]
     assert [g is not None for g in got] == [True, True, False, False, False, False, False]
     assert got[1].microsecond == 123456
+
+
+def test_each_document_is_parsed_once(spark):
+    plan = first_tier_projection(variant_docs(_docs(spark)).where("parsed"))._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert plan.count("parseJson") == 1
