@@ -54,8 +54,11 @@ def value_text(col: Column, dtype: T.DataType) -> Column:
         return col
     if isinstance(dtype, T.BooleanType):
         return bool_text(col)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dtype, T.TimestampNTZType):
         return timestamp_text(col)
+    if isinstance(dtype, T.TimestampType):
+        # Instants are written as UTC wall-clock time, whatever the session time zone.
+        return timestamp_text(F.to_utc_timestamp(col, F.current_timezone()))
     if isinstance(dtype, T.DateType):
         return F.date_format(col, "yyyy-MM-dd")
     if isinstance(dtype, (T.FloatType, T.DoubleType)):

@@ -110,7 +110,8 @@ def read_numbered_lines(spark: SparkSession, paths: list[str] | str) -> DataFram
 
     The text source splits large files; within a split lines arrive in order, so
     a line's number is its position in its split plus the line counts of the
-    file's earlier splits. The per-split table (one row per split) is broadcast.
+    file's earlier splits. The per-split table has one row per split; AQE
+    broadcasts it when it is small.
     Lines keep their raw bytes (the text source does not re-encode them).
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
@@ -121,6 +122,6 @@ def read_numbered_lines(spark: SparkSession, paths: list[str] | str) -> DataFram
     blocks = scan.groupBy("file_path", "block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    return (scan.join(F.broadcast(blocks), ["file_path", "block"])
+    return (scan.join(blocks, ["file_path", "block"])
             .select("file_name", "file_path",
                     (F.col("_id") - F.col("_first") + F.col("_before") + 1).cast("int").alias("line_no"), "line"))
