@@ -61,9 +61,12 @@ def run_dated_extract(spark: SparkSession, job: JobSpec, source: DataFrame, pos_
     except EmptyResultError as exc:
         result, status, message = None, "FAILED", failure_message(exc)
     if run_log_path is not None:
-        manifest = file_manifest(spark, paths=result.files + [result.control_file]) if result else None
-        append_run_log(run_row(spark, job.job_nm, pos_dt.isoformat(), status, start, clock, message,
-                               job.area_nm, 1, None, target_dir, manifest), run_log_path)
+        files = [(st.path, st.length) for p in (result.files + [result.control_file] if result else [])
+                 for st in fs(spark).list_files(p, False)]
+        append_run_log(run_rows(spark, [{
+            "job_nm": job.job_nm, "pos_dt": pos_dt.isoformat(), "job_status": status, "job_start_datetime": start,
+            "job_end_datetime": clock, "job_message": message, "area_nm": job.area_nm, "job_seq": 1,
+            "target_file_path": target_dir, "files": files or None}]), run_log_path)
     run = ExtractRun(job, pos_dt, out_dir, target_dir, result, status, message)
     if status != "SUCCESS" and raise_on_failure:
         raise EmptyResultError(message)
