@@ -33,7 +33,12 @@ def ordinal_with_total(df: DataFrame, order_by: list[Column],
     partition column, and the offsets (one row per partition) are broadcast.
     """
     spark = df.sparkSession
-    tagged = (df.orderBy(*order_by)
+    # A last sort key from the input position splits groups of equal rows (copies can be a large
+    # share of a table) over several range partitions; equal rows are interchangeable, so the
+    # numbering is still a valid order by ``order_by``.
+    tagged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .orderBy(*order_by, F.col("_tie"))
+              .drop("_tie")
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)))

@@ -90,3 +90,19 @@ def test_single_file_name_without_part_number(spark, tmp_dir):
     res = export_delimited(df, f"{tmp_dir}/out", naming, 10, Dialect())
     assert [p.rsplit("/", 1)[-1] for p in res.files] == ["extrct_one_20240328.csv"]
     assert count_records(spark, res.files).first().row_count == 25
+
+
+def test_copies_of_one_row_spread_over_partitions(spark):
+    df = spark.createDataFrame([("same", 1)] * 4000, "k string, v int").repartition(8)
+    out = with_row_ordinal(df, [F.col("k"), F.col("v")])
+    assert sorted(r.row_ordinal for r in out.collect()) == list(range(4000))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        with_tie = df.withColumn("_t", F.monotonically_increasing_id()).orderBy("k", "v", "_t") \
+            .select("k", "v", F.spark_partition_id().alias("p")).collect()
+        without_tie = df.orderBy("k", "v").select("k", "v", F.spark_partition_id().alias("p")).collect()
+        sorted_parts = len({r.p for r in with_tie})
+        without_tie = len({r.p for r in without_tie})
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert without_tie == 1 and sorted_parts > 1
