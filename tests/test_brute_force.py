@@ -143,3 +143,71 @@ def test_approximate_aggregates_within_tolerance(spark, data_root, folder):
         assert r.runs == len(durs) and abs(r.max_seconds - durs.max()) < 1e-6
         for q, v in ((0.5, r.p50_seconds), (0.9, r.p90_seconds)):
             assert abs((durs <= v).mean() - q) <= 0.01 + 1 / len(durs)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_delimited_read_back_recovers_values(spark, data_root, folder):
+    pr = _table(data_root, folder, "purchase_refs")
+    day = pr[pr.trns_date == dt.date(2024, 3, 28)]
+
+    def text(v):
+        v = _val(v)
+        return None if v is None or v == "" else v
+
+    def order(t):
+        return tuple((x is None, "" if x is None else str(x)) for x in t)
+
+    want = sorted(((text(a), text(b), text(c), text(d), None if pd.isna(e) else float(e))
+                   for a, b, c, d, e in zip(day.pur_ref_no, day.pur_no, day.client_code, day.remark, day.fac_fee_amt)),
+                  key=order)
+    rows = extracts.delimited_read_back(spark, os.path.join(data_root, folder)).collect()
+    got = sorted(((r.pur_ref_no, r.pur_no, r.client_code, r.remark,
+                   None if r.fac_fee_amt is None else float(r.fac_fee_amt)) for r in rows), key=order)
+    assert got == want
+    assert {r.control_count for r in rows} == {len(day)} or not rows
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_part_manifest_sizes_equal_rendered_bytes(spark, data_root, folder):
+    pr = _table(data_root, folder, "purchase_refs")
+    day = pr[pr.trns_date == dt.date(2024, 3, 28)]
+
+    def text(v):
+        v = _val(v)
+        return None if v is None else (v.isoformat() if isinstance(v, dt.date) else str(v))
+
+    def key(row):
+        return tuple((v is not None, v) for v in row)
+
+    rows = sorted(([_val(v) for v in r] for r in day.itertuples(index=False)), key=lambda r: key(r))
+    lines = [expected_line([text(v) for v in r]) for r in rows]
+    header = expected_line(list(pr.columns))
+    manifest = {r.file_name: r for r in extracts.extract_part_manifest(spark, os.path.join(data_root, folder)).collect()}
+    for k in range(max(1, -(-len(lines) // 400))):
+        chunk = lines[400 * k: 400 * (k + 1)]
+        expected = len(("".join(x + "\r\n" for x in [header] + chunk)).encode("utf-8"))
+        r = manifest[f"extrct_purref_20240328_part-{k}.csv"]
+        assert (r.file_size, r.rows) == (expected, len(chunk))
+        assert r.file_created_datetime is not None
+    assert manifest["extrct_purref_20240328.ctl"].rows == len(lines)
+
+
+def test_key_tables_decrypt_back_to_the_vault_keys(spark, sf001):
+    from pyspark.sql import functions as F
+    from dropline.functions.crypto import aes_ecb_decrypt, sha256_key
+    vault = spark.read.parquet(os.path.join(sf001, "key_vault.parquet"))
+    for table in (cards.key_table_all_dates(spark, sf001), cards.cardkey_body_key_file(spark, sf001)):
+        t = table.join(vault, F.col("hsm_key") == F.col("wrapped_key"), "left")
+        back = F.decode(aes_ecb_decrypt(F.unhex("encrypted_key"), sha256_key(F.col("date_of_key"))), "US-ASCII")
+        rows = t.select(back.alias("b"), "clear_key", "encrypted_key").collect()
+        assert rows
+        for r in rows:
+            assert (r.encrypted_key is None) == (r.clear_key is None)
+            if r.clear_key is not None:
+                assert r.b == r.clear_key and len(r.encrypted_key) == 64
+
+
+def test_column_encryption_roundtrip_on_the_vault(spark, sf001):
+    rows = cards.column_encryption_roundtrip(spark, sf001).collect()
+    assert rows and all(r.roundtrip_ok for r in rows)
+    assert all(len(x) == 64 and x == x.lower() for r in rows for x in (r.enc_hex_key, r.enc_text_key, r.enc_sha_key))
