@@ -111,8 +111,11 @@ def header_line(names: list[str], dialect: Dialect) -> str:
     out = []
     for n in names:
         if dialect.quoting.upper() == "ALL":
-            inner = n.replace(dialect.escape, dialect.escape * 2).replace(dialect.quote, dialect.escape + dialect.quote) \
-                if dialect.escape else n.replace(dialect.quote, dialect.quote * 2)
+            if dialect.escape:
+                inner = n.replace(dialect.escape, dialect.escape * 2).replace(dialect.quote,
+                                                                                dialect.escape + dialect.quote)
+            else:
+                inner = n.replace(dialect.quote, dialect.quote * 2)
             out.append(f"{dialect.quote}{inner}{dialect.quote}")
         else:
             needs = any(ch in n for ch in (dialect.delimiter, dialect.quote, "\r", "\n"))

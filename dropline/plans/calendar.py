@@ -65,7 +65,8 @@ FROM (SELECT trim(line, ' \t\r\n') AS x, file_name FROM holiday_files) WHERE x <
 """
 
 DATED_FILE_NAMES_SQL = """
-WITH d AS (SELECT CAST(g AS DATE) AS pos_dt FROM generate_series(DATE '2024-01-01', DATE '2024-06-30', INTERVAL 1 DAY) t(g)),
+WITH d AS (SELECT CAST(g AS DATE) AS pos_dt
+           FROM generate_series(DATE '2024-01-01', DATE '2024-06-30', INTERVAL 1 DAY) t(g)),
 f AS (SELECT * FROM (VALUES ('YYYYMMDD'), ('YYYY-MM-DD'), ('YYYYMD')) v(date_format)),
 g AS (SELECT j.job_nm, j.base_file_name, d.pos_dt, f.date_format,
              CASE f.date_format WHEN 'YYYYMMDD' THEN strftime(d.pos_dt, '%Y%m%d')

@@ -285,7 +285,8 @@ k AS (SELECT file_name, lines,
                   ELSE nullif(regexp_extract(file_name, '^.*(?:^|[^0-9])([0-9]{8})(?:[^0-9]|$)', 1), '') END AS d
       FROM f)
 SELECT d AS date_of_data, CAST(sum(greatest(lines - 1, 0)) AS BIGINT) AS number_of_records,
-       count(DISTINCT file_name) AS file_count, string_agg(DISTINCT file_name, ',' ORDER BY file_name) AS source_file_name
+       count(DISTINCT file_name) AS file_count,
+       string_agg(DISTINCT file_name, ',' ORDER BY file_name) AS source_file_name
 FROM k WHERE d IS NOT NULL GROUP BY d
 """
 

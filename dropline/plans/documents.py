@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from dropline.functions.documents import (campaign_fields, flatten_fields, is_json_object, normalise_documents,
                                           object_text, parse_once, promote_iso_utc, top_level_text, valid_date_text)
-from dropline.functions.render import Dialect
 from dropline.plans.common import DEFAULT_CLOCK, load_job, resolve_pos_dt
 from dropline.session import new_work_dir, ship_package
 from dropline.sources.tables import read_table
@@ -298,7 +297,8 @@ SELECT doc_id, reason, ingested_at FROM (
 DAILY_CAMPAIGN_CSV_EXTRACT_SQL = f"""
 WITH n AS (SELECT count(*) AS c FROM campaign_docs
            WHERE {_VALID_DOC} AND json_extract_string(doc, '$.pos_dt') = '2024-03-28'),
-p AS (SELECT CAST(range AS INTEGER) AS part_number FROM range(0, CAST(greatest(ceil((SELECT c FROM n) / 10000.0), 1) AS BIGINT)))
+p AS (SELECT CAST(range AS INTEGER) AS part_number
+      FROM range(0, CAST(greatest(ceil((SELECT c FROM n) / 10000.0), 1) AS BIGINT)))
 SELECT part_number, 'extrct_campaign_20240328_part-' || part_number || '.csv' AS file_name,
        CAST(least(10000, (SELECT c FROM n) - 10000 * part_number) AS BIGINT) AS row_count,
        (SELECT c FROM n) AS control_count, true AS reconciled

@@ -19,7 +19,7 @@ from dropline.plans.common import DEFAULT_CLOCK, JobSpec, load_job, resolve_pos_
 from dropline.session import fs, new_work_dir
 from dropline.sinks.delimited import EmptyResultError, ExportResult, export_delimited
 from dropline.sinks.delivery import deliver_files
-from dropline.sinks.runlog import append_run_log, failure_message, run_row, run_rows
+from dropline.sinks.runlog import append_run_log, failure_message, run_rows
 from dropline.sources.delimited import count_records, read_control_record
 from dropline.sources.files import file_manifest
 from dropline.sources.tables import read_table
@@ -79,7 +79,8 @@ def deliver_in_order(spark: SparkSession, result: ExportResult, target_dir: str)
         if not batch:
             continue
         manifest = spark.createDataFrame(
-            [(p, f"{target_dir.rstrip('/')}/{p.rsplit('/', 1)[-1]}") for p in batch], "file_path string, target_path string")
+            [(p, f"{target_dir.rstrip('/')}/{p.rsplit('/', 1)[-1]}") for p in batch],
+            "file_path string, target_path string")
         bad = deliver_files(manifest).where(F.col("status") != "Completed").select("file_path").collect()
         if bad:
             raise IOError(f"delivery failed for {[r.file_path for r in bad]}")
@@ -294,7 +295,8 @@ def full_table_export(spark: SparkSession, data_dir: str, table: str = "lineitem
 
 DAILY_PURREF_EXTRACT_SQL = """
 WITH n AS (SELECT count(*) AS c FROM purchase_refs WHERE trns_date = DATE '2024-03-28'),
-p AS (SELECT CAST(range AS INTEGER) AS part_number FROM range(0, CAST(greatest(ceil((SELECT c FROM n) / 100000.0), 1) AS BIGINT)))
+p AS (SELECT CAST(range AS INTEGER) AS part_number
+      FROM range(0, CAST(greatest(ceil((SELECT c FROM n) / 100000.0), 1) AS BIGINT)))
 SELECT part_number, 'extrct_purref_20240328_part-' || part_number || '.csv' AS file_name,
        CAST(least(100000, (SELECT c FROM n) - 100000 * part_number) AS BIGINT) AS row_count,
        (SELECT c FROM n) AS control_count, true AS reconciled
@@ -318,7 +320,8 @@ SELECT 0, 'extrct_purref_hot_20240328_part-0.csv', 0, CAST(0 AS DECIMAL(28, 2))
 DATE_RANGE_BACKFILL_SQL = """
 WITH hol AS (SELECT DISTINCT CAST(trim(line, ' \t\r\n') AS DATE) AS d FROM holiday_files
              WHERE trim(line, ' \t\r\n') <> ''),
-days AS (SELECT CAST(g AS DATE) AS pos_dt FROM generate_series(DATE '2024-03-01', DATE '2024-03-31', INTERVAL 1 DAY) t(g)
+days AS (SELECT CAST(g AS DATE) AS pos_dt
+         FROM generate_series(DATE '2024-03-01', DATE '2024-03-31', INTERVAL 1 DAY) t(g)
          WHERE isodow(g) <= 5 AND CAST(g AS DATE) NOT IN (SELECT d FROM hol)),
 c AS (SELECT d.pos_dt, count(p.trns_date) AS record_count FROM days d
       LEFT JOIN purchase_refs p ON p.trns_date = d.pos_dt GROUP BY d.pos_dt)

@@ -222,7 +222,8 @@ FROM purchase_refs GROUP BY trns_date
 """
 
 ZERO_PAD_IDENTIFIERS_SQL = """
-SELECT debtor_code, lpad(replace(debtor_code, ' ', '0'), CAST(greatest(length(debtor_code), 12) AS INTEGER), '0') AS padded
+SELECT debtor_code,
+       lpad(replace(debtor_code, ' ', '0'), CAST(greatest(length(debtor_code), 12) AS INTEGER), '0') AS padded
 FROM (SELECT DISTINCT debtor_code FROM purchase_refs WHERE debtor_code IS NOT NULL)
 """
 

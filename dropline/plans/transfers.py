@@ -55,7 +55,8 @@ r AS (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY attempt DESC,
 
 TRANSFER_FINAL_STATUS_SQL = "WITH " + FINAL_ATTEMPTS_SQL + """
 SELECT r.file_path, a.attempts, r.attempt AS final_attempt, upper(trim(r.status)) AS final_status,
-       r.bytes_transferred, r.ended_at, CAST(date_sub('second', r.first_start, r.ended_at) AS BIGINT) AS duration_seconds
+       r.bytes_transferred, r.ended_at,
+       CAST(date_sub('second', r.first_start, r.ended_at) AS BIGINT) AS duration_seconds
 FROM r JOIN (SELECT file_path, count(DISTINCT transfer_id) AS attempts FROM t GROUP BY 1) a USING (file_path)
 WHERE rn = 1
 """
