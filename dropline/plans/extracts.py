@@ -86,12 +86,26 @@ def deliver_in_order(spark: SparkSession, result: ExportResult, target_dir: str)
             raise IOError(f"delivery failed for {[r.file_path for r in bad]}")
 
 
-def part_report(spark: SparkSession, run: ExtractRun, dialect: Dialect | None = None) -> DataFrame:
-    """Read the published parts back: rows per part, the control count and whether they reconcile."""
+def part_report(spark: SparkSession, run: ExtractRun, dialect: Dialect | None = None,
+                read_back: bool = True) -> DataFrame:
+    """Rows per published part, the control count and whether they reconcile.
+
+    With ``read_back`` the parts are parsed again (a full second read of the
+    export); without it the rows per part come from the exact numbering (every
+    part but the last holds ``batch_size`` rows) and only the control file is read.
+    """
     if run.export is None:
         return spark.createDataFrame([], REPORT_SCHEMA)
     dialect = dialect or run.job.dialect()
-    counts = count_records(spark, run.export.files, dialect)
+    if read_back:
+        counts = count_records(spark, run.export.files, dialect)
+    else:
+        n, parts = run.export.record_count, run.export.part_count
+        size = -(-n // parts) if parts else 0
+        b = run.export.batch_size or size
+        counts = spark.createDataFrame(
+            [(p.rsplit("/", 1)[-1], max(0, min(b, n - k * b))) for k, p in enumerate(run.export.files)],
+            "file_name string, row_count bigint")
     control_count = read_control_record(spark, run.export.control_file, dialect).first()["record_count"]
     names = spark.createDataFrame([(k, run.job.naming(run.pos_dt).data_name(k)) for k in range(run.export.part_count)],
                                   "part_number int, file_name string")

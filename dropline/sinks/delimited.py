@@ -33,6 +33,7 @@ class ExportResult:
     files: list[str] = field(default_factory=list)
     control_file: str | None = None
     part_count: int = 0
+    batch_size: int | None = None
 
 
 def control_file_bytes(record_count: int, clock: _dt.datetime, pos_date: str, dialect: Dialect,
@@ -115,7 +116,7 @@ def export_delimited(df: DataFrame, out_dir: str, naming: DatedNaming, batch_siz
                    control_file_bytes(written, clock, naming.pos_dt.isoformat(), dialect))
     final = publish(spark, [(staged[k], naming.data_name(k)) for k in range(part_count)], out_dir, naming, control)
     return ExportResult(record_count=written, files=final[:part_count],
-                        control_file=final[-1] if control else None, part_count=part_count)
+                        control_file=final[-1] if control else None, part_count=part_count, batch_size=batch_size)
 
 
 def export_delimited_by_date(df: DataFrame, date_col: str, out_dir: str, naming_for, batch_size: int,

@@ -106,3 +106,16 @@ def test_copies_of_one_row_spread_over_partitions(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert without_tie == 1 and sorted_parts > 1
+
+
+def test_report_from_numbering_equals_read_back(spark, tmp_dir):
+    from dropline.plans.common import JobSpec
+    from dropline.plans.extracts import ExtractRun, part_report
+    df = spark.range(53).select(F.col("id").cast("string").alias("k"))
+    naming = DatedNaming("extrct_r", POS, "csv", "part")
+    res = export_delimited(df, f"{tmp_dir}/out", naming, 10, Dialect())
+    job = JobSpec("j", "a", "sql", "s", "extrct_r", "part", 10, "csv", "|", "ALL", True, True, False, 0, None, None, None)
+    run = ExtractRun(job, POS, f"{tmp_dir}/out", None, res, "SUCCESS")
+    fast = sorted(tuple(r) for r in part_report(spark, run, read_back=False).collect())
+    slow = sorted(tuple(r) for r in part_report(spark, run, read_back=True).collect())
+    assert fast == slow and [r[2] for r in fast] == [10, 10, 10, 10, 10, 3]
