@@ -139,6 +139,11 @@ def quarantine_reasons(docs: DataFrame) -> DataFrame:
     return docs.withColumn("reason", reason).drop("_v")
 
 
+def valid_documents(docs: DataFrame) -> DataFrame:
+    """The documents that pass every check, to be passed on to extraction."""
+    return quarantine_reasons(docs).where(F.col("reason").isNull()).drop("reason")
+
+
 def document_parse_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Documents failing a check, with the first failing reason; they are written to a quarantine folder."""
     checked = quarantine_reasons(_docs(spark, data_dir))

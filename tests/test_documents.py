@@ -72,3 +72,28 @@ def test_each_document_is_parsed_once(spark):
     plan = first_tier_projection(variant_docs(_docs(spark)).where("parsed"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_valid_documents_pass_only_clean_ones(spark):
+    from dropline.plans.documents import quarantine_reasons, valid_documents
+    docs = spark.createDataFrame(DOCS, "doc_id string, doc string")
+    reasons = {r.doc_id: r.reason for r in quarantine_reasons(docs).collect()}
+    assert reasons == {"a1": None, "a2": None, "a3": "no_pos_dt", "a4": None, "bad": "not_json", "arr": "not_json"}
+    assert sorted(r.doc_id for r in valid_documents(docs).collect()) == ["a1", "a2", "a4"]
+
+
+def test_json_lines_parts(spark, tmp_dir):
+    import datetime as dt
+    from dropline.session import local_path
+    from dropline.sinks.json_parts import export_json_lines
+    from dropline.sinks.naming import DatedNaming
+    docs = spark.createDataFrame(DOCS[:4], "doc_id string, doc string")
+    naming = DatedNaming("extrct_jl", dt.date(2024, 3, 28), "jsonl", "part")
+    res = export_json_lines(docs, "doc", f"{tmp_dir}/out", naming, 3, [F.col("doc_id")])
+    assert res.part_count == 2
+    with open(local_path(res.files[0]), encoding="utf-8") as f:
+        lines = f.read().split("\n")
+    assert [json.loads(x)["_id"]["$oid"] for x in lines if x] == ["a1", "a2", "a3"]
+    empty = export_json_lines(docs.limit(0), "doc", f"{tmp_dir}/empty", naming, 3, [F.col("doc_id")])
+    with open(local_path(empty.files[0]), "rb") as f:
+        assert f.read() == b""
