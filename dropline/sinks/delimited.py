@@ -44,8 +44,18 @@ def control_file_bytes(record_count: int, clock: _dt.datetime, pos_date: str, di
             + header_line(values, dialect) + dialect.line_end).encode("utf-8")
 
 
+# Rows written per staging task when parts are small; several small parts then share a task.
+ROWS_PER_TASK = 5_000_000
+
+
+def staging_partitions(part_count: int, total_rows: int, batch_size: int) -> int:
+    """Tasks for writing parts: one per part when parts are large, fewer when many parts are small."""
+    by_rows = -(-max(total_rows, 1) // max(min(batch_size, 2 ** 40), ROWS_PER_TASK))
+    return max(1, min(part_count, by_rows))
+
+
 def stage_lines(lines: DataFrame, part_count: int, header: str | None, staging: str,
-                line_end: str, footer: str | None = None) -> dict[int, str]:
+                line_end: str, footer: str | None = None, partitions: int | None = None) -> dict[int, str]:
     """Write ``(part_number, row_ordinal, line)`` rows as one text file per part.
 
     ``header`` and ``footer`` lines are added to every part 0..part_count-1.
@@ -61,7 +71,7 @@ def stage_lines(lines: DataFrame, part_count: int, header: str | None, staging:
         lines = lines.unionByName(extra)
     # Hash partitioning on the part number puts each part in exactly one task and,
     # unlike range partitioning, needs no sampling pass over the observed rows.
-    (lines.repartition(max(part_count, 1), "part_number")
+    (lines.repartition(partitions or max(part_count, 1), "part_number")
      .sortWithinPartitions("part_number", "row_ordinal")
      .select("part_number", "line")
      .write.mode("overwrite").partitionBy("part_number").option("lineSep", line_end).text(staging))
@@ -103,7 +113,8 @@ def export_delimited(df: DataFrame, out_dir: str, naming: DatedNaming, batch_siz
              .observe(obs, F.count(F.lit(1)).alias("rows")))
     work = new_work_dir(spark, f"stage-{naming.base}")
     staged = stage_lines(lines, part_count, header_line(header_names, dialect) if dialect.header else None,
-                         f"{work}/parts", dialect.line_end)
+                         f"{work}/parts", dialect.line_end,
+                         partitions=staging_partitions(part_count, total, batch_size))
     written = int(obs.get.get("rows", 0)) if staged else 0
     if sorted(staged) != list(range(part_count)):
         raise RuntimeError(f"expected parts 0..{part_count - 1}, staged {sorted(staged)}")
@@ -159,7 +170,8 @@ def export_delimited_by_date(df: DataFrame, date_col: str, out_dir: str, naming_
             "_d", "part_number", F.lit(-1).cast("long").alias("row_ordinal"), F.lit(hdr).alias("line")))
     work = new_work_dir(spark, "stage-by-date")
     staging = f"{work}/parts"
-    n_keys = max(1, sum(p for _, p in plan.values()))
+    n_keys = staging_partitions(max(1, sum(p for _, p in plan.values())), sum(n for n, _ in plan.values()),
+                                batch_size)
     (lines.repartition(n_keys, "_d", "part_number")
      .sortWithinPartitions("_d", "part_number", "row_ordinal")
      .select("_d", "part_number", "line")
