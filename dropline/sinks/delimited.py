@@ -48,10 +48,11 @@ def control_file_bytes(record_count: int, clock: _dt.datetime, pos_date: str, di
 ROWS_PER_TASK = 5_000_000
 
 
-def staging_partitions(part_count: int, total_rows: int, batch_size: int) -> int:
-    """Tasks for writing parts: one per part when parts are large, fewer when many parts are small."""
+def staging_partitions(part_count: int, total_rows: int, batch_size: int, parallelism: int = 1) -> int:
+    """Tasks for writing parts: one per part, but when parts are many and small, about one per
+    ``ROWS_PER_TASK`` rows, never fewer than ``parallelism`` (the cluster's task slots)."""
     by_rows = -(-max(total_rows, 1) // max(min(batch_size, 2 ** 40), ROWS_PER_TASK))
-    return max(1, min(part_count, by_rows))
+    return max(1, min(part_count, max(by_rows, parallelism)))
 
 
 def stage_lines(lines: DataFrame, part_count: int, header: str | None, staging: str,
@@ -114,7 +115,8 @@ def export_delimited(df: DataFrame, out_dir: str, naming: DatedNaming, batch_siz
     work = new_work_dir(spark, f"stage-{naming.base}")
     staged = stage_lines(lines, part_count, header_line(header_names, dialect) if dialect.header else None,
                          f"{work}/parts", dialect.line_end,
-                         partitions=staging_partitions(part_count, total, batch_size))
+                         partitions=staging_partitions(part_count, total, batch_size,
+                                                       spark.sparkContext.defaultParallelism))
     written = int(obs.get.get("rows", 0)) if staged else 0
     if sorted(staged) != list(range(part_count)):
         raise RuntimeError(f"expected parts 0..{part_count - 1}, staged {sorted(staged)}")
@@ -171,7 +173,7 @@ def export_delimited_by_date(df: DataFrame, date_col: str, out_dir: str, naming_
     work = new_work_dir(spark, "stage-by-date")
     staging = f"{work}/parts"
     n_keys = staging_partitions(max(1, sum(p for _, p in plan.values())), sum(n for n, _ in plan.values()),
-                                batch_size)
+                                batch_size, spark.sparkContext.defaultParallelism)
     (lines.repartition(n_keys, "_d", "part_number")
      .sortWithinPartitions("_d", "part_number", "row_ordinal")
      .select("_d", "part_number", "line")
