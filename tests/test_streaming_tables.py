@@ -94,3 +94,19 @@ def test_run_log_defaults_and_partitioning(spark, tmp_dir):
                     ("k", "2024-03-29", "SUCCESS", "", [""], [0], "")]
     assert sorted(n for n in os.listdir(local_path(path)) if n.startswith("pos_dt=")) == ["pos_dt=2024-03-28",
                                                                                    "pos_dt=2024-03-29"]
+
+
+def test_streamed_run_status_survives_restart(spark, tmp_dir):
+    t = dt.datetime(2024, 3, 29, 1)
+    rows = [("j", "2024-03-28", None, t, t, "FAILED", "E: x", "a", 1, None, None, None),
+            ("j", "2024-03-28", None, t + dt.timedelta(hours=1), None, " success ", "", "a", 1, None, None, None),
+            ("j", "2024-03-28", None, t + dt.timedelta(hours=1), None, "RUNNING", "", "a", 1, None, None, None),
+            ("k", "2024-03-29", None, None, None, "FAILED", "E: y", "a", 1, None, None, None)]
+    schema = RUN_LOG_SCHEMA
+    for chunk in ([rows[0]], [rows[1], rows[3]], [rows[2]]):
+        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/landing")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_dir}/landing")
+        status.run_status_stream(spark, stream, f"{tmp_dir}/state", f"{tmp_dir}/ckpt")
+    got = {(r.job_nm, r.pos_dt): (r.runs, r.latest_status, r.succeeded_once)
+           for r in status.run_status_result(spark, f"{tmp_dir}/state").collect()}
+    assert got == {("j", "2024-03-28"): (3, "SUCCESS", True), ("k", "2024-03-29"): (1, "FAILED", False)}
