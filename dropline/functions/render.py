@@ -38,10 +38,8 @@ def float_text(col: Column) -> Column:
 
 def timestamp_text(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` plus ``.ffffff`` only when the fraction is not zero."""
-    frac = F.date_format(ts, "SSSSSS")
-    return F.when(ts.isNull(), F.lit(None).cast("string")).when(
-        frac == "000000", F.date_format(ts, "yyyy-MM-dd HH:mm:ss")).otherwise(
-        F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    text = ts.cast("string")
+    return F.when(F.length(text) == 19, text).otherwise(F.rpad(text, 26, "0"))
 
 
 def bool_text(b: Column) -> Column:

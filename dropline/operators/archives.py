@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -75,7 +76,8 @@ def count_lines(chunks: Iterator[bytes], sep: bytes) -> tuple[int, int, str]:
 def _expand_one(archive_uri: str, out_root: str, line_sep: bytes) -> list[tuple]:
     sfs, src = _fs(archive_uri)
     name = archive_uri.rstrip("/").rsplit("/", 1)[-1]
-    stem = name.rsplit(".", 1)[0]
+    # Archives of one name in different folders get folders of their own.
+    stem = f"{name.rsplit('.', 1)[0]}-{hashlib.sha256(archive_uri.encode()).hexdigest()[:12]}"
     rows: list[tuple] = []
     try:
         with sfs.open_input_file(src) as raw, zipfile.ZipFile(raw) as zf:
@@ -100,13 +102,14 @@ def _expand_one(archive_uri: str, out_root: str, line_sep: bytes) -> list[tuple]
                     size, lines, digest = count_lines(chunks(), line_sep)
                 out_uri = f"{out_root.rstrip('/')}/{stem}/{member}"
                 rows.append((archive_uri, name, member, out_uri, size, lines, digest, "ok", ""))
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, ValueError, OSError) as exc:
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, ValueError, OSError,
+            NotImplementedError, RuntimeError) as exc:
         return [(archive_uri, name, None, None, None, None, None, "failed", f"{type(exc).__name__}: {exc}")]
     return rows
 
 
 def expand_archives(archives: DataFrame, out_root: str, path_col: str = "path", line_sep: bytes = b"\r\n") -> DataFrame:
-    """Expand every archive named in ``path_col`` into ``out_root/<archive stem>/``.
+    """Expand every archive named in ``path_col`` into ``out_root/<archive stem>-<path digest>/``.
 
     Returns ``EXPANSION_SCHEMA`` rows: one per member of a valid archive, or one
     ``failed`` row per rejected archive. The result is written by the caller's

@@ -19,13 +19,13 @@ from dropline.sources.delimited import delimited_reader, read_control_record
 def audit_parts(spark: SparkSession, paths: list[str], expected_header: list[str], control_path: str,
                 dialect: Dialect = Dialect()) -> DataFrame:
     """(file_name, row_count, header_ok, control_count, total_ok) for every part file."""
-    width = len(expected_header)
+    width = len(expected_header) + 1  # one more, which must be absent from the header
     schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
     rows = (delimited_reader(spark, dialect, header=False).option("mode", "PERMISSIVE").schema(schema).csv(paths)
             .select(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("_id"),
                     F.array(*[F.coalesce(F.col(f"c{i}"), F.lit("")) for i in range(width)]).alias("fields")))
     per = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"), F.min_by("fields", "_id").alias("_head"))
-    expected = F.array(*[F.lit(h) for h in expected_header])
+    expected = F.array(*[F.lit(h) for h in [*expected_header, ""]])
     control = read_control_record(spark, control_path, dialect).first()["record_count"]
     out = per.select("file_name", (F.col("_n") - 1).alias("row_count"), (F.col("_head") == expected).alias("header_ok"),
                      F.lit(control).cast("long").alias("control_count"))

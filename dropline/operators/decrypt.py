@@ -60,14 +60,18 @@ def decrypt_files(files: DataFrame, keys: DataFrame, system_of: Column, out_dir:
     """Decrypt ``files`` (binaryFile rows) with the key of each file's source system.
 
     ``keys`` holds ``(system, key)`` rows (key as bytes); ``system_of`` derives a
-    file's system from its columns. Writes each output under ``out_dir`` and
-    returns ``DECRYPTED_SCHEMA`` rows plus the plain text's line count and digest.
+    file's system from its columns. A file whose system has no key fails the run.
+    Writes each output under ``out_dir``, in a folder per source folder so that
+    equal names never meet, and returns ``DECRYPTED_SCHEMA`` rows plus the plain
+    text's line count and digest.
     """
     spark = files.sparkSession
     ship_package(spark)
     name = F.substring_index("path", "/", -1)
-    files = files.withColumn("system", system_of).join(F.broadcast(keys.select("system", "key")), "system")
-    key = F.col("key")
+    files = files.withColumn("system", system_of).join(
+        F.broadcast(keys.select("system", "key")), "system", "left")
+    no_key = F.raise_error(F.concat(F.lit("no key for the source system of "), F.col("path")))
+    key = F.coalesce(F.col("key"), no_key.cast("binary"))
     plain = files.select(F.col("path").alias("source_path"), name.alias("source_name"),
                          decrypted_name(name).alias("output_name"), decryptor(F.col("content"), key).alias("plain"))
 
@@ -76,7 +80,8 @@ def decrypt_files(files: DataFrame, keys: DataFrame, system_of: Column, out_dir:
         for pdf in batches:
             out = []
             for sp, sn, on, data in zip(pdf["source_path"], pdf["source_name"], pdf["output_name"], pdf["plain"]):
-                target = f"{out_dir.rstrip('/')}/{on}"
+                folder = hashlib.sha256(sp.rsplit("/", 1)[0].encode()).hexdigest()[:12]
+                target = f"{out_dir.rstrip('/')}/{folder}/{on}"
                 dfs, p = _arrow_fs(target)
                 dfs.create_dir(p.rsplit("/", 1)[0], recursive=True)
                 with dfs.open_output_stream(p) as f:

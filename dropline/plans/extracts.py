@@ -19,6 +19,7 @@ from dropline.plans.common import DEFAULT_CLOCK, JobSpec, load_job, resolve_pos_
 from dropline.session import fs, new_work_dir
 from dropline.sinks.delimited import EmptyResultError, ExportResult, export_delimited
 from dropline.sinks.delivery import deliver_files
+from dropline.sinks.naming import DatedNaming
 from dropline.sinks.runlog import append_run_log, failure_message, run_rows
 from dropline.sources.delimited import count_records, read_control_record
 from dropline.sources.files import file_manifest
@@ -51,15 +52,15 @@ def run_dated_extract(spark: SparkSession, job: JobSpec, source: DataFrame, pos_
     """
     rows = source if date_col is None else source.where(F.col(date_col) == F.lit(pos_dt))
     naming = job.naming(pos_dt)
-    start = clock
+    start, error = clock, None
     try:
         result = export_delimited(rows, out_dir, naming, batch_size or job.batch_size, job.dialect(),
                                   order_by=order_by, allow_zero_record=job.allow_zero_record, clock=clock)
         if target_dir is not None:
-            deliver_in_order(spark, result, target_dir)
+            deliver_in_order(spark, result, target_dir, naming)
         status, message = "SUCCESS", ""
-    except EmptyResultError as exc:
-        result, status, message = None, "FAILED", failure_message(exc)
+    except Exception as exc:
+        result, status, message, error = None, "FAILED", failure_message(exc), exc
     if run_log_path is not None:
         files = [(st.path, st.length) for p in (result.files + [result.control_file] if result else [])
                  for st in fs(spark).list_files(p, False)]
@@ -68,13 +69,20 @@ def run_dated_extract(spark: SparkSession, job: JobSpec, source: DataFrame, pos_
             "job_end_datetime": clock, "job_message": message, "area_nm": job.area_nm, "job_seq": 1,
             "target_file_path": target_dir, "files": files or None}]), run_log_path)
     run = ExtractRun(job, pos_dt, out_dir, target_dir, result, status, message)
-    if status != "SUCCESS" and raise_on_failure:
-        raise EmptyResultError(message)
+    if error is not None and (raise_on_failure or not isinstance(error, EmptyResultError)):
+        raise error
     return run
 
 
-def deliver_in_order(spark: SparkSession, result: ExportResult, target_dir: str) -> None:
-    """Copy the data parts first, then the control file, failing if any copy is not completed."""
+def deliver_in_order(spark: SparkSession, result: ExportResult, target_dir: str, naming: DatedNaming) -> None:
+    """Replace the date's files at the target: clear them, control file first, then copy the parts and the control file.
+
+    Fails if any copy is not completed.
+    """
+    h = fs(spark)
+    earlier = [s for s in h.list_dir(target_dir) if not s.is_dir and naming.owns(s.name)]
+    for st in sorted(earlier, key=lambda s: s.name != naming.control_name()):
+        h.delete(st.path)
     for batch in (result.files, [result.control_file] if result.control_file else []):
         if not batch:
             continue

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropline.functions.render import bool_text, float_text, timestamp_text
@@ -25,13 +25,18 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_verdicts(finals, read_table(spark, data_dir, "extract_jobs"))
 
 
+def whole_second(ts: Column) -> Column:
+    """A zone-less timestamp cut to its second, through its text so that no time zone has a say."""
+    return F.substring(ts.cast("string"), 1, 19).cast("timestamp_ntz")
+
+
 def export_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers to text and timestamps truncated to the whole second, as the source queries cast them."""
     df = read_table(spark, data_dir, TRANSFERS)
     return df.select("transfer_id", F.col("attempt").cast("string").alias("attempt_text"),
                      F.col("bytes_transferred").cast("string").alias("bytes_text"),
-                     F.date_trunc("second", "started_at").cast("timestamp_ntz").alias("started_sec"),
-                     F.date_trunc("second", "ended_at").cast("timestamp_ntz").alias("ended_sec"))
+                     whole_second(F.col("started_at")).alias("started_sec"),
+                     whole_second(F.col("ended_at")).alias("ended_sec"))
 
 
 def export_value_rendering(spark: SparkSession, data_dir: str) -> DataFrame:

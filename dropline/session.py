@@ -9,6 +9,7 @@ library pick a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -20,8 +21,8 @@ def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and staged output.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When the
-    session names none, a fresh local folder is created and registered, which is
-    only appropriate for single-machine runs.
+    session names none, a fresh local folder is created and registered, in
+    local mode only: on a cluster, other machines could not read it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -30,6 +31,8 @@ def shared_root(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="dropline-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

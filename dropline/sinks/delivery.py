@@ -68,6 +68,9 @@ def copy_one(src_uri: str, dst_uri: str, delete_source: bool) -> tuple:
     parent = dst.rsplit("/", 1)[0]
     src_size = _size(sfs, src)
     if src_size is None:
+        done = _size(dfs, dst) if delete_source else None
+        if done is not None:  # an earlier try of this task has moved the file
+            return (src_uri, dst_uri, done, done, "Completed", "")
         return (src_uri, dst_uri, None, _size(dfs, dst), "Failed", "source missing")
     try:
         dfs.create_dir(parent, recursive=True)

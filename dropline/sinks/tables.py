@@ -9,6 +9,7 @@ writer and no concurrent readers during the swap (Parquet has no transactions).
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,27 +51,46 @@ def compact_table(spark: SparkSession, path: str, partition_col: str, threshold:
                   files_per_partition_after: int = 1) -> bool:
     """Rewrite every partition to ``files_per_partition_after`` files when the table has more than ``threshold``.
 
-    Returns True when the table was compacted. Rows are unchanged.
+    Returns True when the table was compacted. Rows are unchanged. New files are complete before any old one is
+    touched; a ``ready`` mark then starts the swap, which sets old files aside before new ones move in. A run that finds
+    such a mark of a stopped run finishes its swap first, and leaves the files that it had set aside.
     """
     h = fs(spark)
+    for found in h.list_dir(path):
+        if found.name.startswith("_compaction-") and h.exists(f"{found.path}/ready"):
+            _swap_in(spark, path, found.path)
     before = files_per_partition(spark, path)
     if sum(len(v) for v in before.values()) <= threshold:
         return False
     table = read_partitioned(spark, path, partition_col)
-    staging = f"{path.rstrip('/')}/_compaction_staging"
-    (table.repartition(max(1, len(before)) * files_per_partition_after, partition_col)
-     .write.mode("overwrite").partitionBy(partition_col).parquet(staging))
-    root = h.qualify(path).rstrip("/")
-    staged = files_per_partition(spark, staging)
-    for part, files in staged.items():
-        for old in before.get(part, []):
-            h.delete(old.path)
-        for i, st in enumerate(files):
-            h.rename(st.path, f"{root}/{part}/compacted-{i:05d}-{st.name}")
-    h.delete(staging, recursive=True)
+    work = f"{path.rstrip('/')}/_compaction-{uuid.uuid4().hex[:12]}"
+    values = table.select(F.collect_set(partition_col)).first()[0]  # one value per folder
+    place = F.coalesce(F.array_position(F.lit(sorted(values)), F.col(partition_col)), F.lit(0)).cast("int") if values else F.lit(0)
+    share = F.pmod(F.monotonically_increasing_id(), F.lit(files_per_partition_after)).cast("int")
+    (table.withColumn("_file", place * files_per_partition_after + share)
+     .repartitionById((len(values) + 1) * files_per_partition_after, "_file").drop("_file")
+     .write.partitionBy(partition_col).parquet(f"{work}/new"))
+    h.write_bytes(f"{work}/ready", b"")
+    _swap_in(spark, path, work)
+    h.delete(work, recursive=True)
     return True
 
 
+def _swap_in(spark: SparkSession, path: str, work: str) -> None:
+    """Replace each partition's files by those in ``work``; safe to repeat from any point."""
+    h = fs(spark)
+    root, mark = h.qualify(path).rstrip("/"), f"compacted-{work.rstrip('/')[-12:]}-"
+    current = files_per_partition(spark, path)
+    for part, files in files_per_partition(spark, f"{work}/new").items():
+        h.mkdirs(f"{work}/old/{part}")
+        for old in current.get(part, []):
+            if not old.name.startswith(mark):
+                h.rename(old.path, f"{work}/old/{part}/{old.name}")
+        for new in files:
+            h.rename(new.path, f"{root}/{part}/{mark}{new.name}")
+    h.rename(f"{work}/ready", f"{work}/done")
+
+
 def read_partitioned(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
     """Read a partitioned table keeping the partition column as text (no type inference)."""
     data_schema = spark.read.parquet(*[s.path for s in data_files(spark, path)[:1]]).schema

@@ -4,9 +4,10 @@ The inbox is a Structured Streaming file source (``binaryFile``: one row per
 complete file, bytes untouched). Progress lives in the checkpoint, so a restart
 resumes after the last committed batch. Each micro-batch's result is written to
 its own ``batch=<id>`` folder with overwrite, so a batch replayed after a failure
-replaces its own output instead of adding to it. After its result is written,
-the batch moves its own input files to the archive folder (the file source's
-``cleanSource`` would only do so when the following batch starts). Producers must
+replaces its own output instead of adding to it. The paths of a batch's files
+are stored with it, and files move to the archive folder only once their batch is
+committed, at the end of this run or at the start of the next. A batch that is
+replayed therefore always finds its files. Producers must
 move files into the inbox complete (rename), never write them in place.
 """
 
@@ -55,17 +56,31 @@ def run_inbox(spark: SparkSession, inbox: str, checkpoint: str, sink: str, archi
 
     h = fs(spark)
     h.mkdirs(archive)
+    inputs = f"{sink.rstrip('/')}-inputs"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (process(batch).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}"))
-        for row in batch.select("path").distinct().collect():
-            if h.exists(row.path):
-                h.rename(row.path, f"{archive.rstrip('/')}/{row.path.rsplit('/', 1)[-1]}")
+        batch.select("path").distinct().write.mode("overwrite").parquet(f"{inputs}/batch={batch_id}")
 
+    archive_committed(spark, inbox, checkpoint, inputs, archive)
     q = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    archive_committed(spark, inbox, checkpoint, inputs, archive)
+
+
+def archive_committed(spark: SparkSession, inbox: str, checkpoint: str, inputs: str, archive: str) -> None:
+    """Move the inbox files of committed batches to the archive folder; files moved earlier are left alone."""
+    from dropline.session import fs
+    h = fs(spark)
+    committed = [int(s.name) for s in h.list_dir(f"{checkpoint.rstrip('/')}/commits") if s.name.isdigit()]
+    waiting = [(s.path,) for s in h.list_files(inbox, False)]
+    if not committed or not waiting or not h.list_dir(inputs):
+        return
+    done = spark.read.schema("path string, batch int").parquet(inputs).where(F.col("batch") <= max(committed))
+    for row in spark.createDataFrame(waiting, "path string").join(done, "path", "left_semi").collect():
+        h.rename(row.path, f"{archive.rstrip('/')}/{row.path.rsplit('/', 1)[-1]}")
 
 
 def inbox_results(spark: SparkSession, sink: str) -> DataFrame:
