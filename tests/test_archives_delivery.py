@@ -35,7 +35,9 @@ def test_expand_valid_corrupt_and_escaping_archives(spark, tmp_dir):
     failed = sorted(r.archive_name for r in rows.where("status = 'failed'").collect())
     assert failed == ["corrupt.zip", "escape.zip"]
     assert not os.path.exists(os.path.join(local_path(out), "..", "escape.txt"))
-    with open(os.path.join(local_path(out), "good", "data", "a.txt"), "rb") as f:
+    written = rows.where("archive_name = 'good.zip' and member_path = 'data/a.txt'").first().output_path
+    assert written.startswith(out)
+    with open(local_path(written), "rb") as f:
         assert f.read() == b"l1\r\nl2\r\nl3"
 
 
@@ -86,7 +88,8 @@ def test_decrypt_glob_wins_and_round_trip(spark, tmp_dir):
     assert out["s2.csv.gpg"].output_name == "s2_decrypted.csv"
     assert out["s2.csv.gpg"].sha256 == hashlib.sha256(plain["s2.csv"]).hexdigest()
     assert out["s1.txt.gpg"].line_count == 2
-    with open(f"{d}/out/s1_decrypted.txt", "rb") as f:
+    assert out["s1.txt.gpg"].output_path.endswith("/s1_decrypted.txt")
+    with open(local_path(out["s1.txt.gpg"].output_path), "rb") as f:
         assert f.read() == plain["s1.txt"]
 
 
