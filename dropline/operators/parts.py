@@ -23,14 +23,16 @@ def with_row_ordinal(df: DataFrame, order_by: list[Column], ordinal_col: str = "
     return ordinal_with_total(df, order_by, ordinal_col)[0]
 
 
-def ordinal_with_total(df: DataFrame, order_by: list[Column],
-                       ordinal_col: str = "row_ordinal") -> tuple[DataFrame, int]:
+def ordinal_with_total(df: DataFrame, order_by: list[Column], ordinal_col: str = "row_ordinal",
+                       keep: list[str] | None = None, folder: str | None = None) -> tuple[DataFrame, int]:
     """``with_row_ordinal`` plus the total row count, known from the per-partition counts.
 
     The sorted rows, tagged with their partition and local position, are written
     once as a Parquet table in the shared folder; that cuts the lineage, so a lost
     executor cannot renumber rows. Counting rows per partition then reads only the
     partition column, and the offsets (one row per partition) are broadcast.
+    Only the columns in ``keep`` (default: all) are written. The table lies in
+    ``folder``, for callers that remove it after use, or else in a new work folder.
     """
     spark = df.sparkSession
     # A last sort key from the input position splits groups of equal rows (copies can be a large
@@ -41,8 +43,9 @@ def ordinal_with_total(df: DataFrame, order_by: list[Column],
               .drop("_tie")
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)))
-    path = f"{new_work_dir(spark, 'ordinal')}/rows"
+                          - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS))
+              .select(*(df.columns if keep is None else keep), "_pid", "_local"))
+    path = f"{folder or new_work_dir(spark, 'ordinal')}/rows"
     tagged.write.parquet(path)
     stored = spark.read.parquet(path)
     counts = sorted((r["_pid"], r["n"]) for r in stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
@@ -58,17 +61,19 @@ def ordinal_with_total(df: DataFrame, order_by: list[Column],
 
 
 def assign_parts(df: DataFrame, order_by: list[Column], batch_size: int,
-                 part_col: str = "part_number", ordinal_col: str = "row_ordinal") -> DataFrame:
+                 part_col: str = "part_number", ordinal_col: str = "row_ordinal",
+                 keep: list[str] | None = None) -> DataFrame:
     """Add ``row_ordinal`` and ``part_number``: row i goes to part floor(i / batch_size)."""
-    return parts_with_total(df, order_by, batch_size, part_col, ordinal_col)[0]
+    return parts_with_total(df, order_by, batch_size, part_col, ordinal_col, keep)[0]
 
 
 def parts_with_total(df: DataFrame, order_by: list[Column], batch_size: int, part_col: str = "part_number",
-                     ordinal_col: str = "row_ordinal") -> tuple[DataFrame, int]:
+                     ordinal_col: str = "row_ordinal", keep: list[str] | None = None,
+                     folder: str | None = None) -> tuple[DataFrame, int]:
     """``assign_parts`` plus the total row count."""
     if batch_size <= 0:
         raise ValueError("batch_size must be positive")
-    out, total = ordinal_with_total(df, order_by, ordinal_col)
+    out, total = ordinal_with_total(df, order_by, ordinal_col, keep, folder)
     return out.withColumn(part_col, F.floor(F.col(ordinal_col) / F.lit(batch_size)).cast("int")), total
 
 

@@ -91,10 +91,10 @@ def unwrap_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     keys = header_keys(lines, require_h01=True).unionByName(body_keys(lines))
     vault = read_table(spark, data_dir, VAULT).select("wrapped_key")
-    missing = keys.join(vault, "wrapped_key", "left_anti")
-    return missing.groupBy("wrapped_key").agg(F.countDistinct("file_name").alias("file_count"),
-                                              F.min("file_name").alias("first_file"),
-                                              F.count(F.lit(1)).alias("line_count"))
+    needs = keys.groupBy("wrapped_key").agg(F.countDistinct("file_name").alias("file_count"),
+                                            F.min("file_name").alias("first_file"),
+                                            F.count(F.lit(1)).alias("line_count"))
+    return needs.join(vault, "wrapped_key", "left_anti")
 
 
 def card_number_masking(spark: SparkSession, data_dir: str, pattern: str = "%%%%%%******%%%%",

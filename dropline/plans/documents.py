@@ -7,8 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dropline.functions.documents import (campaign_fields, flatten_fields, is_json_object, normalise_documents,
-                                          object_text, parse_once, promote_iso_utc, top_level_text, valid_date_text)
+from dropline.functions.documents import (campaign_fields, flatten_fields, is_json_object, json_object, normalise_documents,
+                                          parse_once, promote_iso_utc, top_level_text, valid_date_text)
 from dropline.plans.common import DEFAULT_CLOCK, load_job, resolve_pos_dt
 from dropline.session import new_work_dir, ship_package
 from dropline.sources.tables import read_table
@@ -28,8 +28,7 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_docs(docs: DataFrame) -> DataFrame:
     """Documents parsed once into a VARIANT ``v`` with ``parsed`` (one JSON object) and the typed record ``c``."""
-    df = parse_once(docs, F.try_parse_json(F.col("doc")), "v")
-    df = df.withColumn("parsed", object_text(F.col("doc"), F.col("v")))
+    df = parse_once(docs, json_object(F.col("doc")), "v").withColumn("parsed", F.col("v").isNotNull())
     fields = campaign_fields(F.col("v"))
     return df.withColumn("c", F.when(F.col("parsed"), F.struct(*[c.alias(n) for n, c in fields.items()])))
 
@@ -70,20 +69,19 @@ def run_stamp_fields(spark: SparkSession, data_dir: str, pos_date: str = "2024-0
 def ragged_document_flatten(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Documents aligned to a column list by top-level field name."""
     names = columns or RAGGED_COLUMNS
-    df = parse_once(_docs(spark, data_dir), top_level_text(F.col("doc")), "m")
-    df = df.where(object_text(F.col("doc"), F.col("m")))
+    df = parse_once(_docs(spark, data_dir), top_level_text(F.col("doc")), "m").where("m is not null")
     return df.select("doc_id", *flatten_fields(F.col("m"), names))
 
 
 def document_field_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union of top-level keys in first-seen order over documents ordered by ingestion time, then id.
 
-    Keys come from the raw text (document order). Per key a partial aggregate keeps
+    Keys keep their order in the document. Per key a partial aggregate keeps
     the earliest (ingested_at, doc_id, position); only the distinct keys are ranked.
     """
-    t = F.trim("doc")
-    df = _docs(spark, data_dir).where(t.startswith("{") & t.endswith("}"))
-    keys = df.select("doc_id", "ingested_at", F.posexplode(F.json_object_keys("doc")).alias("pos", "field_name"))
+    df = _docs(spark, data_dir)
+    keys = df.select("doc_id", "ingested_at",
+                     F.posexplode(F.map_keys(top_level_text(F.col("doc")))).alias("pos", "field_name"))
     per = keys.groupBy("field_name").agg(F.min(F.struct("ingested_at", "doc_id", "pos")).alias("_f"),
                                          F.countDistinct("doc_id").alias("doc_count"))
     w = Window.orderBy(F.col("_f.ingested_at"), F.col("_f.doc_id"), F.col("_f.pos"))
@@ -93,8 +91,7 @@ def document_field_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iso_timestamp_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """``updated_at`` promoted to an instant when it is ISO-8601 UTC text, else left as text only."""
-    df = parse_once(_docs(spark, data_dir), top_level_text(F.col("doc")), "m")
-    df = df.where(object_text(F.col("doc"), F.col("m")))
+    df = parse_once(_docs(spark, data_dir), top_level_text(F.col("doc")), "m").where("m is not null")
     raw = F.element_at(F.col("m"), F.lit("updated_at"))
     return df.select("doc_id", raw.alias("updated_raw"), promote_iso_utc(raw).alias("updated_ts")) \
         .withColumn("promoted", F.col("updated_ts").isNotNull())
@@ -126,13 +123,13 @@ def document_control_record(spark: SparkSession, data_dir: str, pos_dt: str = "2
 
 def quarantine_reasons(docs: DataFrame) -> DataFrame:
     """Add ``reason``: the first failed check (not_json, id_mismatch, no_pos_dt, bad_tiers) or null."""
-    docs = parse_once(docs, F.try_parse_json(F.col("doc")), "_v")
+    docs = parse_once(docs, json_object(F.col("doc")), "_v")
     v = F.col("_v")
     oid = F.try_variant_get(v, '$._id["$oid"]', "string")
     pos = F.try_variant_get(v, "$.pos_dt", "string")
     tiers = F.try_variant_get(v, "$.tiers", "variant")
     bad_tiers = tiers.isNotNull() & ~F.is_variant_null(tiers) & ~F.schema_of_variant(tiers).startswith("ARRAY")
-    reason = (F.when(~object_text(F.col("doc"), v), "not_json")
+    reason = (F.when(v.isNull(), "not_json")
               .when(oid.isNull() | (oid != F.col("doc_id")), "id_mismatch")
               .when(pos.isNull() | ~valid_date_text(pos), "no_pos_dt")
               .when(bad_tiers, "bad_tiers"))

@@ -140,10 +140,6 @@ def daily_purref_extract(spark: SparkSession, data_dir: str, run_date: _dt.date
     return part_report(spark, run)
 
 
-def _purref_job(spark: SparkSession, data_dir: str, job_nm: str = "extrct_purref_d"):
-    return load_job(spark, data_dir, job_nm)
-
-
 def empty_result_policy(spark: SparkSession, data_dir: str, pos_dt: _dt.date = _dt.date(2024, 7, 1),
                         jobs: tuple[str, ...] = ("extrct_purref_d", "extrct_purref_full_d"),
                         work_dir: str | None = None) -> DataFrame:

@@ -80,11 +80,15 @@ def query_control_record(spark: SparkSession, data_dir: str, pos_dt: str = "2024
 def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of rows equal in every column (nulls equal) that occur more than once.
 
-    Grouping by all columns treats nulls as equal, exactly the repeat rule; the
-    aggregation is partial on the map side so a hot client does not sit in one task.
+    Equal rows have equal hashes, so only rows whose hash repeats are compared in
+    full; of all others no more than the hash is shuffled. Grouping by all columns
+    then treats nulls as equal, exactly the repeat rule.
     """
     df = read_table(spark, data_dir, SOURCE)
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    row_hash = F.xxhash64(*df.columns)
+    repeated = df.groupBy(row_hash.alias("_hash")).count().where("count > 1").select("_hash")
+    suspects = df.withColumn("_hash", row_hash).join(repeated, "_hash", "left_semi")
+    return (suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where("copies > 1")
             .select("pur_ref_no", "version", "trns_date", "copies"))
 
@@ -144,7 +148,7 @@ def numbered_parts(spark: SparkSession, data_dir: str, batch_size: int = 25000,
     last holds exactly ``batch_size`` rows.
     """
     df = read_table(spark, data_dir, SOURCE)
-    parted = assign_parts(df, all_columns_order(df, ["pur_ref_no", "version"]), batch_size)
+    parted = assign_parts(df, all_columns_order(df, ["pur_ref_no", "version"]), batch_size, keep=["pur_ref_no"])
     name = F.format_string(f"{base}_{pos_dt:%Y%m%d}_part-%d.csv", F.col("part_number"))
     stats = (parted.groupBy("part_number")
              .agg(F.count(F.lit(1)).alias("row_count"),

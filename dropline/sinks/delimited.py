@@ -5,7 +5,7 @@ Lines are built with native expressions (quote, escape and delimiter rules of
 and line breaks exactly. Each part holds exactly ``batch_size`` data rows except
 the last; every part starts with the header. Rows are numbered by the
 distributed ordinal in ``dropline.operators.parts``; the lines are then
-range-partitioned by part number so each part is written by one task.
+dealt to tasks by part number, so each part is written by one task.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dropline.functions.render import Dialect, header_line, render_line
-from dropline.operators.parts import all_columns_order, parts_with_total, with_row_ordinal
+from dropline.operators.parts import all_columns_order, ordinal_with_total, parts_with_total
 from dropline.session import fs, new_work_dir
 from dropline.sinks.naming import DatedNaming
 from dropline.sinks.publish import publish
@@ -56,11 +56,13 @@ def staging_partitions(part_count: int, total_rows: int, batch_size: int, parall
 
 
 def stage_lines(lines: DataFrame, part_count: int, header: str | None, staging: str,
-                line_end: str, footer: str | None = None, partitions: int | None = None) -> dict[int, str]:
+                line_end: str, footer: str | None = None, partitions: int | None = None) -> tuple[dict[int, str], int]:
     """Write ``(part_number, row_ordinal, line)`` rows as one text file per part.
 
     ``header`` and ``footer`` lines are added to every part 0..part_count-1.
-    Returns part number -> staged file path.
+    Returns part number -> staged file path, and the number of rows written. Rows are
+    counted in the writing tasks: tasks before a shuffle may run again after a lost
+    executor and would count twice.
     """
     spark = lines.sparkSession
     for text, pos in ((header, -1), (footer, 2 ** 62)):
@@ -70,9 +72,9 @@ def stage_lines(lines: DataFrame, part_count: int, header: str | None, staging:
                  .select(F.col("id").cast("int").alias("part_number"), F.lit(pos).cast("long").alias("row_ordinal"),
                          F.lit(text).alias("line")))
         lines = lines.unionByName(extra)
-    # Hash partitioning on the part number puts each part in exactly one task and,
-    # unlike range partitioning, needs no sampling pass over the observed rows.
-    (lines.repartition(partitions or max(part_count, 1), "part_number")
+    tasks, written = partitions or max(part_count, 1), Observation()
+    (lines.withColumn("_task", F.pmod("part_number", F.lit(tasks)).cast("int")).repartitionById(tasks, "_task")
+     .observe(written, F.count_if(F.col("row_ordinal").between(0, 2 ** 62 - 1)).alias("rows"))
      .sortWithinPartitions("part_number", "row_ordinal")
      .select("part_number", "line")
      .write.mode("overwrite").partitionBy("part_number").option("lineSep", line_end).text(staging))
@@ -85,7 +87,7 @@ def stage_lines(lines: DataFrame, part_count: int, header: str | None, staging:
         if k in out:
             raise RuntimeError(f"part {k} was written as more than one file")
         out[k] = st.path
-    return out
+    return out, int(written.get.get("rows", 0)) if out else 0
 
 
 def export_delimited(df: DataFrame, out_dir: str, naming: DatedNaming, batch_size: int,
@@ -96,7 +98,7 @@ def export_delimited(df: DataFrame, out_dir: str, naming: DatedNaming, batch_siz
     """Export ``df`` as numbered delimited parts plus a control file and publish them rerun-safely.
 
     The control file's record_count is the number of data rows observed while the
-    parts were written, not a second query.
+    parts were written, not a second query. Work files are removed after publishing.
     """
     spark = df.sparkSession
     columns = columns or df.columns
@@ -105,19 +107,16 @@ def export_delimited(df: DataFrame, out_dir: str, naming: DatedNaming, batch_siz
     order = order_by or all_columns_order(data)
     if not naming.numbered:
         batch_size = 2 ** 62
-    parted, total = parts_with_total(data, order, batch_size)
+    work = new_work_dir(spark, f"stage-{naming.base}")
+    parted, total = parts_with_total(data, order, batch_size, folder=f"{work}/numbered")
     if total == 0 and not allow_zero_record:
         raise EmptyResultError(f"no rows for {naming.base} on {naming.pos_dt}")
     part_count = max(1, -(-total // batch_size))
-    obs = Observation("exported_rows")
-    lines = (parted.select("part_number", "row_ordinal", render_line(parted, columns, dialect).alias("line"))
-             .observe(obs, F.count(F.lit(1)).alias("rows")))
-    work = new_work_dir(spark, f"stage-{naming.base}")
-    staged = stage_lines(lines, part_count, header_line(header_names, dialect) if dialect.header else None,
-                         f"{work}/parts", dialect.line_end,
-                         partitions=staging_partitions(part_count, total, batch_size,
-                                                       spark.sparkContext.defaultParallelism))
-    written = int(obs.get.get("rows", 0)) if staged else 0
+    lines = parted.select("part_number", "row_ordinal", render_line(parted, columns, dialect).alias("line"))
+    staged, written = stage_lines(lines, part_count, header_line(header_names, dialect) if dialect.header else None,
+                                  f"{work}/parts", dialect.line_end,
+                                  partitions=staging_partitions(part_count, total, batch_size,
+                                                                spark.sparkContext.defaultParallelism))
     if sorted(staged) != list(range(part_count)):
         raise RuntimeError(f"expected parts 0..{part_count - 1}, staged {sorted(staged)}")
     if written != total:
@@ -128,6 +127,7 @@ def export_delimited(df: DataFrame, out_dir: str, naming: DatedNaming, batch_siz
         control = (naming.control_name(),
                    control_file_bytes(written, clock, naming.pos_dt.isoformat(), dialect))
     final = publish(spark, [(staged[k], naming.data_name(k)) for k in range(part_count)], out_dir, naming, control)
+    fs(spark).delete(work, recursive=True)
     return ExportResult(record_count=written, files=final[:part_count],
                         control_file=final[-1] if control else None, part_count=part_count, batch_size=batch_size)
 
@@ -149,7 +149,8 @@ def export_delimited_by_date(df: DataFrame, date_col: str, out_dir: str, naming_
     columns = columns or [c for c in df.columns]
     data = df.select(*dict.fromkeys([date_col, *columns]))
     order = [F.col(date_col).asc_nulls_first()] + (order_by or all_columns_order(data.select(*columns)))
-    numbered = with_row_ordinal(data, order)
+    work = new_work_dir(spark, "stage-by-date")
+    numbered, _ = ordinal_with_total(data, order, folder=f"{work}/numbered")
     starts = {r["d"]: (r["first"], r["n"]) for r in numbered.groupBy(F.col(date_col).alias("d")).agg(
         F.min("row_ordinal").alias("first"), F.count(F.lit(1)).alias("n")).collect()}
     dates = dates if dates is not None else sorted(starts)
@@ -161,20 +162,17 @@ def export_delimited_by_date(df: DataFrame, date_col: str, out_dir: str, naming_
     b = batch_size if (not dates or naming_for(dates[0]).numbered) else 2 ** 62
     parted = (numbered.join(F.broadcast(firsts), F.col(date_col) == F.col("_d"))
               .withColumn("part_number", F.floor((F.col("row_ordinal") - F.col("_first")) / F.lit(b)).cast("int")))
-    obs = Observation("exported_rows_by_date")
-    lines = (parted.select(F.col("_d"), "part_number", "row_ordinal",
-                           render_line(parted, columns, dialect).alias("line"))
-             .observe(obs, F.count(F.lit(1)).alias("rows")))
+    lines = parted.select(F.col("_d"), "part_number", "row_ordinal", render_line(parted, columns, dialect).alias("line"))
     heads = [(d, k) for d in dates for k in range(plan[d][1]) if plan[d][0] > 0 or allow_zero_record]
     if dialect.header and heads:
         hdr = header_line(columns, dialect)
         lines = lines.unionByName(spark.createDataFrame(heads, "_d date, part_number int").select(
             "_d", "part_number", F.lit(-1).cast("long").alias("row_ordinal"), F.lit(hdr).alias("line")))
-    work = new_work_dir(spark, "stage-by-date")
-    staging = f"{work}/parts"
+    staging, obs = f"{work}/parts", Observation()
     n_keys = staging_partitions(max(1, sum(p for _, p in plan.values())), sum(n for n, _ in plan.values()),
                                 batch_size, spark.sparkContext.defaultParallelism)
     (lines.repartition(n_keys, "_d", "part_number")
+     .observe(obs, F.count_if(F.col("row_ordinal") >= 0).alias("rows"))
      .sortWithinPartitions("_d", "part_number", "row_ordinal")
      .select("_d", "part_number", "line")
      .write.mode("overwrite").partitionBy("_d", "part_number").option("lineSep", dialect.line_end).text(staging))
@@ -184,6 +182,10 @@ def export_delimited_by_date(df: DataFrame, date_col: str, out_dir: str, naming_
             continue
         segs = st.path.rsplit("/", 3)
         staged[(segs[-3].split("=", 1)[1], int(segs[-2].split("=", 1)[1]))] = st.path
+    written = int(obs.get.get("rows", 0)) if staged else 0
+    expected = sum(n for n, _ in plan.values())
+    if written != expected:
+        raise RuntimeError(f"wrote {written} rows, expected {expected}")
     clock = clock or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     out: dict[_dt.date, ExportResult | Exception] = {}
     for d in dates:
@@ -199,8 +201,5 @@ def export_delimited_by_date(df: DataFrame, date_col: str, out_dir: str, naming_
             out[d] = ExportResult(record_count=n, files=final[:parts], control_file=final[-1], part_count=parts)
         except Exception as exc:
             out[d] = exc
-    written = int(obs.get.get("rows", 0))
-    expected = sum(n for n, _ in plan.values())
-    if written != expected:
-        raise RuntimeError(f"wrote {written} rows, expected {expected}")
+    fs(spark).delete(work, recursive=True)
     return out

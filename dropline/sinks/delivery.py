@@ -38,6 +38,8 @@ def _arrow_fs(uri: str):
     from pyarrow import fs as pafs
     if uri.startswith("file:") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:"):]
+    if uri.startswith("s3a://"):  # Hadoop's name for the scheme
+        uri = "s3://" + uri[len("s3a://"):]
     if "://" not in uri:
         return pafs.LocalFileSystem(), uri
     return pafs.FileSystem.from_uri(uri)

@@ -31,6 +31,23 @@ def test_is_json_object(spark):
     assert got == {"a1": True, "a2": True, "a3": True, "a4": True, "bad": False, "arr": False}
 
 
+def test_one_object_and_nothing_else(spark):
+    """Made-up texts around the edge of being one JSON object."""
+    good = ['\n {"a":1}\r\n', "{}", '{"a":{"b":[1,2]},"t":"} {"}']
+    bad = ['{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1}],[{"b":2}', '{"a":1', "{'a':1}", "", " ", "7", "null", '["a"]', None]
+    df = spark.createDataFrame([(t,) for t in good + bad], "doc string").coalesce(1)
+    got = df.select(is_json_object(F.col("doc")).alias("ok"), top_level_text(F.col("doc")).alias("m")).collect()
+    assert [r.ok for r in got] == [True] * len(good) + [False] * len(bad)
+    assert [r.m is not None for r in got] == [r.ok for r in got]
+    assert got[2].m == {"a": '{"b":[1,2]}', "t": "} {"}
+
+
+def test_normalised_numbers_and_half_surrogates_stay_as_written():
+    doc = '{"a": 1.50, "b": 12345678901234567890.123456789012345, "c": [1E5, -0], "d": "\\ud800x", "e": true}'
+    assert normalise_document_text(doc) == doc.replace(", ", ",").replace(": ", ":")
+    assert normalise_document_text('{"a": NaN}') is None
+
+
 def test_first_tier_projection_handles_empty_null_and_missing(spark):
     parsed = variant_docs(_docs(spark)).where("parsed")
     got = {r._id: r for r in first_tier_projection(parsed).collect()}

@@ -119,3 +119,16 @@ def test_report_from_numbering_equals_read_back(spark, tmp_dir):
     fast = sorted(tuple(r) for r in part_report(spark, run, read_back=False).collect())
     slow = sorted(tuple(r) for r in part_report(spark, run, read_back=True).collect())
     assert fast == slow and [r[2] for r in fast] == [10, 10, 10, 10, 10, 3]
+
+
+def test_an_export_leaves_no_work_files(spark, tmp_dir):
+    import datetime as dt
+
+    from dropline.session import fs, shared_root
+    from dropline.sinks.delimited import export_delimited
+    from dropline.sinks.naming import DatedNaming
+    naming = DatedNaming("leaves_nothing", dt.date(2024, 3, 28), "csv", "part")
+    res = export_delimited(spark.range(10), f"{tmp_dir}/out", naming, 4)
+    assert (res.record_count, res.part_count) == (10, 3)
+    left = [s.name for s in fs(spark).list_dir(f"{shared_root(spark)}/dropline-work") if "leaves_nothing" in s.name]
+    assert left == []
