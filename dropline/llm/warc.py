@@ -15,6 +15,7 @@ from dropline.sources.tables import read_table
 
 MAGIC, LINE = "WARC/1.0\r\n", "\r\n"
 SMALLEST_REVISIT = 100  # bytes; shorter payloads are always stored
+SHARES = 32  # tasks that may share the revisits of one record
 _LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]+)[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 PLACE = ["file", "block", "at"]
 
@@ -210,18 +211,22 @@ def header_field(name: str) -> Column:
 def restore_pages(records: DataFrame) -> DataFrame:
     """What the archives say of each page: ``page_id, payload_bytes, payload_digest, record_type, refers_to``.
 
-    Size and digest are taken from the stored payload; a revisit takes them from the record that it refers to.
+    Size and digest are taken from the stored payload; a revisit takes them from the record that it refers to. Very many
+    pages may revisit one record, so each such record is dealt in ``SHARES`` copies and its revisits are split over them.
     """
     page = [F.regexp_extract(header_field(f), r"<urn:page:(-?\d+)>", 1).try_cast("long") for f in ("WARC-Record-ID", "WARC-Refers-To")]
     found = save(records.select(page[0].alias("page_id"), page[1].alias("refers_to"), header_field("WARC-Type").alias("record_type"),
                                 F.octet_length("payload").cast("long").alias("own_bytes"), F.sha2("payload", 256).alias("own_digest")), "records")
+    again = F.col("record_type").eqNullSafe("revisit")
+    revisits = found.where(again).drop("own_bytes", "own_digest")
     stored = (found.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"))
-              .agg(F.max("own_bytes").alias("bytes"), F.max("own_digest").alias("digest")))
-    revisit = F.col("record_type") == "revisit"
-    return (found.join(stored, "refers_to", "left")
-            .select("page_id", F.when(revisit, F.col("bytes")).otherwise(F.col("own_bytes")).alias("payload_bytes"),
-                    F.when(revisit, F.col("digest")).otherwise(F.col("own_digest")).alias("payload_digest"),
-                    "record_type", "refers_to"))
+              .agg(F.max("own_bytes").alias("payload_bytes"), F.max("own_digest").alias("payload_digest"))
+              .join(revisits.select("refers_to").distinct(), "refers_to", "left_semi")
+              .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))))
+    share = F.pmod(F.xxhash64("page_id"), F.lit(SHARES)).cast("int")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return (found.where(~again).withColumnsRenamed({"own_bytes": "payload_bytes", "own_digest": "payload_digest"}).select(columns)
+            .unionAll(revisits.withColumn("share", share).join(stored, ["refers_to", "share"], "left").select(columns)))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
