@@ -316,11 +316,11 @@ FROM keys WHERE k IS NOT NULL AND k NOT IN (SELECT wrapped_key FROM key_vault) G
 
 
 def quarantine_failed_trailers(spark: SparkSession, lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write the lines of files whose trailer count is wrong or missing to a quarantine table.
+    """Write the lines of files whose trailer count is wrong or missing to a new quarantine table.
 
     Returns the lines of the files that passed, for key collection.
     """
     status = trailer_status(lines)
     bad = status.where(F.col("status") != "ok").select("file_name", "status")
-    lines.join(bad, "file_name").write.mode("overwrite").parquet(quarantine_path)
+    lines.join(bad, "file_name").write.parquet(quarantine_path)
     return lines.join(bad.select("file_name"), "file_name", "left_anti")

@@ -20,6 +20,7 @@ from dropline.session import fs, new_work_dir
 from dropline.sinks.delimited import EmptyResultError, ExportResult, export_delimited
 from dropline.sinks.delivery import deliver_files
 from dropline.sinks.naming import DatedNaming
+from dropline.sinks.publish import set_date_aside
 from dropline.sinks.runlog import append_run_log, failure_message, run_rows
 from dropline.sources.delimited import count_records, read_control_record
 from dropline.sources.files import file_manifest
@@ -75,14 +76,11 @@ def run_dated_extract(spark: SparkSession, job: JobSpec, source: DataFrame, pos_
 
 
 def deliver_in_order(spark: SparkSession, result: ExportResult, target_dir: str, naming: DatedNaming) -> None:
-    """Replace the date's files at the target: clear them, control file first, then copy the parts and the control file.
+    """Replace the date's files at the target: set them aside, control file first, then copy parts and control file.
 
     Fails if any copy is not completed.
     """
-    h = fs(spark)
-    earlier = [s for s in h.list_dir(target_dir) if not s.is_dir and naming.owns(s.name)]
-    for st in sorted(earlier, key=lambda s: s.name != naming.control_name()):
-        h.delete(st.path)
+    set_date_aside(spark, target_dir, naming)
     for batch in (result.files, [result.control_file] if result.control_file else []):
         if not batch:
             continue

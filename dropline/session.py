@@ -14,7 +14,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,6 +46,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new work folder and read it back: its steps, such as copies of files, run exactly here."""
+    path = f"{new_work_dir(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class FileStatus:
     path: str
@@ -58,6 +65,15 @@ class FileStatus:
         return self.path.rstrip("/").rsplit("/", 1)[-1]
 
 
+def aside_name(name: str) -> str:
+    """The hidden name under which a replaced or delivered file stays in its folder."""
+    return f".superseded-{uuid.uuid4().hex[:8]}-{name}"
+
+
+def is_aside_of(hidden: str, name: str) -> bool:
+    return re.fullmatch(r"\.superseded-[0-9a-f]{8}-" + re.escape(name), hidden) is not None
+
+
 class HadoopFS:
     """Thin access to the session's Hadoop FileSystem for driver-side metadata work.
 
@@ -91,11 +107,18 @@ class HadoopFS:
         if not self.exists(path):
             return []
         out: list[FileStatus] = []
-        it = self._fs(path).listFiles(self._path(path), recursive)
-        while it.hasNext():
-            st = it.next()
-            out.append(FileStatus(str(st.getPath().toString()), int(st.getLen()),
-                                  int(st.getModificationTime()), False))
+        folders = [self._path(path)]
+        while folders:  # one call per level; unlike listFiles, it starts no process per file on local disks
+            level = self._spark.sparkContext._gateway.new_array(self._jvm.org.apache.hadoop.fs.Path, len(folders))
+            for i, folder in enumerate(folders):
+                level[i] = folder
+            folders = []
+            for st in self._fs(path).listStatus(level):
+                if not st.isDirectory():
+                    out.append(FileStatus(str(st.getPath().toString()), int(st.getLen()),
+                                          int(st.getModificationTime()), False))
+                elif recursive:
+                    folders.append(st.getPath())
         out.sort(key=lambda s: s.path)
         return out
 
@@ -114,6 +137,11 @@ class HadoopFS:
         if not fs.rename(self._path(src), self._path(dst)):
             raise IOError(f"could not move {src} to {dst}")
 
+    def set_aside(self, path: str) -> None:
+        """Take a file that this run didn't make out of use: it stays in its folder under a hidden name."""
+        folder, name = path.rsplit("/", 1)
+        self.rename(path, f"{folder}/{aside_name(name)}")
+
     def delete(self, path: str, recursive: bool = False) -> None:
         self._fs(path).delete(self._path(path), recursive)
 

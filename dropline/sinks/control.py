@@ -63,6 +63,6 @@ def write_control_record(spark: SparkSession, record: DataFrame, path: str, dial
     tmp = f"{path}.inprogress"
     h.write_bytes(tmp, body.encode("utf-8"))
     if h.exists(path):
-        h.delete(path)
+        h.set_aside(path)
     h.rename(tmp, path)
     return path

@@ -5,22 +5,24 @@ Copies run inside tasks (one Arrow batch of manifest rows at a time) with
 beside the target and is then moved into place, so a retried task simply
 redoes the copy: the result is the same whether a task ran once or several
 times. A copy is ``Completed`` when the target exists with the source's size and
-SHA-256 digest. Sources are deleted only after a completed copy, and only when
-asked.
+SHA-256 digest; a refused copy is tried again. Delivered sources are taken out of
+use in a step of its own, once the statuses are stored.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dropline.session import ship_package
+from dropline.session import aside_name, is_aside_of, local_path, ship_package
 
 DELIVERY_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
@@ -29,6 +31,7 @@ DELIVERY_SCHEMA = T.StructType([
     T.StructField("target_size", T.LongType()),
     T.StructField("status", T.StringType()),
     T.StructField("message", T.StringType()),
+    T.StructField("attempts", T.IntegerType()),
 ])
 
 _CHUNK = 8 * 1024 * 1024
@@ -36,8 +39,7 @@ _CHUNK = 8 * 1024 * 1024
 
 def _arrow_fs(uri: str):
     from pyarrow import fs as pafs
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
+    uri = local_path(uri)
     if uri.startswith("s3a://"):  # Hadoop's name for the scheme
         uri = "s3://" + uri[len("s3a://"):]
     if "://" not in uri:
@@ -64,43 +66,66 @@ def _size(filesystem, path: str):
     return info.size if info.type == pafs.FileType.File else None
 
 
-def copy_one(src_uri: str, dst_uri: str, delete_source: bool) -> tuple:
-    sfs, src = _arrow_fs(src_uri)
-    dfs, dst = _arrow_fs(dst_uri)
-    parent = dst.rsplit("/", 1)[0]
-    src_size = _size(sfs, src)
-    if src_size is None:
-        done = _size(dfs, dst) if delete_source else None
-        if done is not None:  # an earlier try of this task has moved the file
-            return (src_uri, dst_uri, done, done, "Completed", "")
-        return (src_uri, dst_uri, None, _size(dfs, dst), "Failed", "source missing")
+def _set_aside_copies(filesystem, path: str) -> list[str]:
+    """Where :func:`set_files_aside` has put the file, if it did."""
+    from pyarrow import fs as pafs
+    folder, name = path.rsplit("/", 1)
+    here = filesystem.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
+    return [i.path for i in here if is_aside_of(i.base_name, name)]
+
+
+def copy_file(source: str, target: str) -> None:
+    """Copy one file through a temporary name beside the target; a failed copy leaves nothing there."""
+    sfs, src = _arrow_fs(source)
+    dfs, dst = _arrow_fs(target)
+    parent, name = dst.rsplit("/", 1)
+    dfs.create_dir(parent, recursive=True)
+    tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.inprogress"
     try:
-        dfs.create_dir(parent, recursive=True)
-        tmp = f"{parent}/.{dst.rsplit('/', 1)[-1]}.{uuid.uuid4().hex}.inprogress"
-        h = hashlib.sha256()
         with sfs.open_input_stream(src) as fin, dfs.open_output_stream(tmp) as fout:
-            while True:
-                b = fin.read(_CHUNK)
-                if not b:
-                    break
-                h.update(b)
+            while b := fin.read(_CHUNK):
                 fout.write(b)
         dfs.move(tmp, dst)
-        tsize, tdigest = _digest(dfs, dst)
-    except OSError as exc:
-        return (src_uri, dst_uri, src_size, _size(dfs, dst), "Failed", type(exc).__name__ + ": " + str(exc))
-    ok = tsize == src_size and tdigest == h.hexdigest()
-    if ok and delete_source:
-        sfs.delete_file(src)
-    return (src_uri, dst_uri, src_size, tsize, "Completed" if ok else "Failed",
-            "" if ok else "size or digest differs")
+    except OSError:
+        if _size(dfs, tmp) is not None:
+            dfs.delete_file(tmp)
+        raise
+
+
+def deliver_one(source: str, target: str, copy: Callable[[str, str], None], attempts: int, wait: float) -> tuple:
+    """Copy until the target holds the source's bytes, ``attempts`` times at most; returns a ``DELIVERY_SCHEMA`` row.
+
+    The pause before a further attempt starts at ``wait`` seconds and doubles each time.
+    """
+    sfs, src = _arrow_fs(source)
+    dfs, dst = _arrow_fs(target)
+    if _size(sfs, src) is None:
+        found = _size(dfs, dst)
+        if found is not None and _digest(dfs, dst) in map(partial(_digest, sfs), _set_aside_copies(sfs, src)):
+            return source, target, found, found, "Completed", "", 0  # an earlier run delivered it
+        return source, target, None, found, "Failed", "source missing", 0
+    size, digest = _digest(sfs, src)
+    message = ""
+    for attempt in range(attempts):
+        if attempt:
+            time.sleep(wait * 2 ** (attempt - 1))
+        try:
+            copy(source, target)
+            if _digest(dfs, dst) == (size, digest):
+                return source, target, size, size, "Completed", "", attempt + 1
+            message = "size or digest differs"
+        except OSError as exc:
+            message = f"{type(exc).__name__}: {exc}"
+    return source, target, size, _size(dfs, dst), "Failed", message, attempts
 
 
 def deliver_files(manifest: DataFrame, source_col: str = "file_path", target_col: str = "target_path",
-                  delete_source: bool = False, parallelism: int | None = None) -> DataFrame:
+                  parallelism: int | None = None, attempts: int = 5, wait: float = 1.0,
+                  copy: Callable[[str, str], None] = copy_file) -> DataFrame:
     """Copy ``source_col`` to ``target_col`` for every manifest row; returns ``DELIVERY_SCHEMA`` rows.
 
-    The manifest is hash-partitioned by source path so copies spread over tasks.
+    The manifest is hash-partitioned by source path so copies spread over tasks. One file's failure stops no other.
+    ``copy`` moves the bytes of one file and raises ``OSError`` when the target refuses them.
     """
     spark = manifest.sparkSession
     ship_package(spark)
@@ -108,9 +133,31 @@ def deliver_files(manifest: DataFrame, source_col: str = "file_path", target_col
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = [copy_one(s, t, delete_source) for s, t in zip(pdf["src"], pdf["dst"])]
+            rows = [deliver_one(s, t, copy, attempts, wait) for s, t in zip(pdf["src"], pdf["dst"])]
             yield pd.DataFrame(rows, columns=[f.name for f in DELIVERY_SCHEMA.fields])
 
     return (manifest.select(F.col(source_col).alias("src"), F.col(target_col).alias("dst"))
             .repartition(n, "src")
             .mapInPandas(run, DELIVERY_SCHEMA))
+
+
+def set_files_aside(files: DataFrame, path_col: str = "file_path") -> DataFrame:
+    """Take files out of use in tasks: each stays in its folder under a hidden name; returns (path, in_use).
+
+    Use it for delivered sources, after their statuses are stored, and for files that a new delivery replaces. A file
+    that is gone already counts as done, so the step may be repeated. The returned frame is lazy: run one action on it.
+    """
+    ship_package(files.sparkSession)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            in_use = []
+            for uri in pdf["path"]:
+                filesystem, path = _arrow_fs(uri)
+                if _size(filesystem, path) is not None:
+                    folder, name = path.rsplit("/", 1)
+                    filesystem.move(path, f"{folder}/{aside_name(name)}")
+                in_use.append(_size(filesystem, path) is not None)
+            yield pd.DataFrame({"path": pdf["path"], "in_use": in_use})
+
+    return files.select(F.col(path_col).alias("path")).mapInPandas(run, "path string, in_use boolean")

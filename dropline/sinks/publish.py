@@ -1,8 +1,8 @@
 """Rerun-safe publishing: stage, check, then replace one dataset's files for one date.
 
 New files are written to a staging folder first. Only when every staged file is
-complete are the earlier files of the same dataset and date removed (matched by
-their exact dated names, never by folder) and the staged files moved in. The
+complete are the earlier files of the same dataset and date set aside under hidden
+names (matched by their exact dated names) and the staged files moved in. The
 control file is written last, so its presence means the date is complete.
 """
 
@@ -14,6 +14,14 @@ from dropline.session import fs
 from dropline.sinks.naming import DatedNaming
 
 
+def set_date_aside(spark: SparkSession, folder: str, naming: DatedNaming) -> None:
+    """Take the date's earlier files in ``folder`` out of use, control file first; none is deleted."""
+    h = fs(spark)
+    earlier = [s for s in h.list_dir(folder) if not s.is_dir and naming.owns(s.name)]
+    for st in sorted(earlier, key=lambda s: s.name != naming.control_name()):
+        h.set_aside(st.path)
+
+
 def publish(spark: SparkSession, staged: list[tuple[str, str]], out_dir: str, naming: DatedNaming,
             control: tuple[str, bytes] | None = None) -> list[str]:
     """Move ``staged`` (source path, final name) into ``out_dir``, replacing that date's files.
@@ -22,9 +30,7 @@ def publish(spark: SparkSession, staged: list[tuple[str, str]], out_dir: str, na
     """
     h = fs(spark)
     h.mkdirs(out_dir)
-    for st in h.list_dir(out_dir):
-        if not st.is_dir and naming.owns(st.name):
-            h.delete(st.path)
+    set_date_aside(spark, out_dir, naming)
     final = []
     for src, name in staged:
         dst = f"{out_dir.rstrip('/')}/{name}"

@@ -53,7 +53,8 @@ def compact_table(spark: SparkSession, path: str, partition_col: str, threshold:
 
     Returns True when the table was compacted. Rows are unchanged. New files are complete before any old one is
     touched; a ``ready`` mark then starts the swap, which sets old files aside before new ones move in. A run that finds
-    such a mark of a stopped run finishes its swap first, and leaves the files that it had set aside.
+    such a mark of a stopped run finishes its swap first. The replaced files stay under ``_compaction-*/old``, which
+    readers of the table skip.
     """
     h = fs(spark)
     for found in h.list_dir(path):
@@ -72,7 +73,7 @@ def compact_table(spark: SparkSession, path: str, partition_col: str, threshold:
      .write.partitionBy(partition_col).parquet(f"{work}/new"))
     h.write_bytes(f"{work}/ready", b"")
     _swap_in(spark, path, work)
-    h.delete(work, recursive=True)
+    h.delete(f"{work}/new", recursive=True)
     return True
 
 

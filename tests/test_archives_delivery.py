@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dropline.operators.archives import ArchiveError, expand_nested, expand_to_table, list_archives, safe_member
 from dropline.operators.decrypt import decrypt_files, decrypted_name, select_inputs
 from dropline.session import local_path
-from dropline.sinks.delivery import deliver_files
+from dropline.sinks.delivery import copy_file, deliver_files, set_files_aside
 
 
 def _zip(path: str, members: dict[str, bytes]) -> None:
@@ -109,8 +109,34 @@ def test_delivery_is_idempotent_and_keeps_zero_byte_files(spark, tmp_dir):
     assert first == again == [("a.csv", 1598, 1598, "Completed"), ("b.ctl", 0, 0, "Completed"),
                               ("missing.csv", None, None, "Failed")]
     assert os.path.exists(f"{d}/src/a.csv")
-    deliver_files(manifest, delete_source=True).collect()
+    done = manifest.where("file_path like '%a.csv'")
+    for _ in range(2):  # the step may be repeated
+        assert [r.in_use for r in set_files_aside(done).collect()] == [False]
     assert not os.path.exists(f"{d}/src/a.csv") and os.path.exists(f"{d}/dst/a.csv")
+    assert [n.rsplit("-", 1)[-1] for n in os.listdir(f"{d}/src") if n.startswith(".superseded-")] == ["a.csv"]
+
+
+def test_refused_copies_are_tried_again_and_leave_no_partial_file(spark, tmp_dir):
+    d = local_path(tmp_dir)
+    os.makedirs(f"{d}/src")
+    for name in ("0", "2", "9"):
+        with open(f"{d}/src/{name}", "w") as f:
+            f.write("x" * 10)
+
+    def refusing(source, target):
+        # Made up for the test: the target refuses as many copies as the file's name says.
+        tries = f"{source}.tries"
+        with open(tries, "a") as f:
+            f.write("x")
+        if os.path.getsize(tries) <= int(source.rsplit("/", 1)[-1]):
+            raise OSError("refused")
+        copy_file(source, target)
+
+    manifest = spark.createDataFrame([(f"{d}/src/{n}", f"{d}/dst/{n}") for n in ("0", "2", "9")],
+                                     "file_path string, target_path string")
+    got = sorted((r.file_path[-1], r.status, r.attempts) for r in deliver_files(manifest, wait=0, copy=refusing).collect())
+    assert got == [("0", "Completed", 1), ("2", "Completed", 3), ("9", "Failed", 5)]
+    assert sorted(os.listdir(f"{d}/dst")) == ["0", "2"]
 
 
 def test_inbound_preparation_unzips_decrypts_and_builds_key_file(spark, tmp_dir):

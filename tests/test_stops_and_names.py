@@ -16,7 +16,7 @@ from dropline.plans import listings
 from dropline.plans.transfers import whole_second
 from dropline.session import fs, local_path
 from dropline.sinks import tables
-from dropline.sinks.delivery import copy_one
+from dropline.sinks.delivery import deliver_files, set_files_aside
 from dropline.streaming import inbox
 
 
@@ -99,11 +99,14 @@ def test_archives_of_one_name_and_damaged_ones(spark, tmp_dir):
     assert open(local_path(got["a"].output_path)).read(1) == "a" and open(local_path(got["b"].output_path)).read(1) == "b"
 
 
-def test_second_try_of_a_finished_move_is_complete(tmp_dir):
+def test_second_try_of_a_finished_move_is_complete(spark, tmp_dir):
     d = local_path(tmp_dir)
     with open(f"{d}/a.csv", "w") as f:
         f.write("x")
-    assert [copy_one(f"{d}/a.csv", f"{d}/to/a.csv", True)[4] for _ in range(2)] == ["Completed"] * 2
+    manifest = spark.createDataFrame([(f"{d}/a.csv", f"{d}/to/a.csv")], "file_path string, target_path string")
+    for _ in range(2):
+        assert [r.status for r in deliver_files(manifest).collect()] == ["Completed"]
+        assert [r.in_use for r in set_files_aside(manifest).collect()] == [False]
 
 
 def test_zone_less_times_ignore_the_session_zone(spark):
