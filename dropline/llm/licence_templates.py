@@ -1,4 +1,32 @@
-"""Texts that licences ask to be placed in files, and the usual one-line notices, by SPDX identifier."""
+"""Texts that licences ask to be placed in files, and the usual one-line notices, by SPDX identifier.
+
+The full texts lie in ``licence_texts``, one file for each licence.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    """The files' texts; none in Python workers, which get the compared texts with their task.
+
+    The Affero licence is the GNU one under another name, but for a paragraph on use over a network.
+    """
+    texts = {f.stem: f.read_text(encoding="utf-8") for f in sorted(Path(__file__).with_name("licence_texts").glob("*.txt"))}
+    if "GPL-3.0" in texts:
+        texts["AGPL-3.0"] = (texts["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL")
+                             .replace("GNU General", "GNU Affero General"))
+    return list(texts.items())
+
+
+def _gnu_notice(name: str, version: str) -> str:
+    return f"""This program is free software; you can redistribute it and/or modify it under the terms of the {name} as
+published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty
+of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You should have received a copy of
+the {name} along with this program; if not, see <https://www.gnu.org/licenses/>."""
+
 
 # Several texts may stand for one licence.
 LICENCE_TEXTS = [
@@ -42,3 +70,14 @@ was not distributed with this file, You can obtain one at http://mozilla.org/MPL
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
+_GNU = [("GPL", "GNU General Public License", ("2", "3")), ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+        ("AGPL", "GNU Affero General Public License", ("3",))]
+for _id, _name, _versions in _GNU:
+    for _version in _versions:
+        _spdx = f"{_id}-{_version if '.' in _version else _version + '.0'}"
+        LICENCE_TEXTS += [(f"{_spdx}-or-later", _gnu_notice(_name, _version)),
+                          (_spdx, f"Licensed under the {_name}, version {_version}.")]
+LICENCE_TEXTS += [(_id, f"Licensed under the {_name}.") for _id, _name in (
+    ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("ISC", "ISC License"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"), ("BSL-1.0", "Boost Software License, Version 1.0"))]
+LICENCE_TEXTS += _full_texts()
