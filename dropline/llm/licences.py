@@ -30,7 +30,10 @@ class Templates:
     def __init__(self, texts: Sequence[tuple[str, str]], threshold: float):
         self.threshold = threshold
         self.pairs = [(name, p, p.total()) for name, text in texts if (p := word_pairs(text))]
-        self.all_pairs = {pair for _, p, _ in self.pairs for pair in p}
+        self.all_pairs: dict[tuple[str, str], list[int]] = {}  # the texts that hold each pair
+        for i, (_, pairs, _) in enumerate(self.pairs):
+            for pair in pairs:
+                self.all_pairs.setdefault(pair, []).append(i)
         # Every text holds such a word, so lines without one need no closer look.
         marks = ("licen", "permission", "copyright", "warrant")
         if not all(any(m in text.lower() for m in marks) for _, text in texts):
@@ -68,14 +71,53 @@ class Templates:
         if run and lines > 1:
             yield run
 
+    def windows(self, text: str) -> Iterator[dict]:
+        """For each licence text, the part of the text with as many word pairs that is most like it, if like enough."""
+        words = list(_WORD.finditer(text))
+        plain = [w[0].lower() for w in words]
+        found = list(zip(plain, plain[1:], strict=False))
+        shared = [0] * len(self.pairs)
+        for pair, n in Counter(p for p in found if p in self.all_pairs).items():
+            for i in self.all_pairs[pair]:
+                shared[i] += min(n, self.pairs[i][1][pair])
+        for (name, pairs, size), most in zip(self.pairs, shared, strict=True):
+            if most < self.threshold * size or len(found) < size:
+                continue
+            left, held, best, at = dict(pairs), 0, 0, 0  # how often the window lacks each pair, and how many it has
+            for i, pair in enumerate(found):
+                if pair in left:
+                    held += left[pair] > 0
+                    left[pair] -= 1
+                if i >= size and (old := found[i - size]) in left:
+                    left[old] += 1
+                    held -= left[old] > 0
+                if held > best and i + 1 >= size:
+                    best, at = held, i + 1 - size
+            if best >= self.threshold * size:
+                yield {"licence": name, "score": best / size, "start": words[at].start(), "end": words[at + size].end()}
+
     def scan(self, text: str | None) -> list[dict]:
-        """The best passage of each licence in the text, in order."""
+        """The best passage of each licence in the text, in order.
+
+        Of passages that share more than half of the shorter one, the one with more words in common with its licence stays.
+        """
+        if not text or not self.may_hold(text):
+            return []
+        hits = list(self.windows(text))
+        near = {h["licence"] for h in hits}
+        for start, end in self.passages(text):
+            hit = self.best(text[start:end])
+            if hit and hit[0] not in near:
+                hits.append({"licence": hit[0], "score": hit[1], "start": start, "end": end})
+        kept: list[dict] = []
+        for h in sorted(hits, key=lambda h: (h["start"] - h["end"]) * (2 * h["score"] - 1)):
+            if all(2 * (min(h["end"], k["end"]) - max(h["start"], k["start"])) <= min(h["end"] - h["start"], k["end"] - k["start"])
+                   for k in kept):
+                kept.append(h)
         best: dict[str, dict] = {}
-        if text and self.may_hold(text):
-            for start, end in self.passages(text):
-                hit = self.best(text[start:end])
-                if hit and hit[1] > best.get(hit[0], {"score": 0})["score"]:
-                    best[hit[0]] = {"licence": hit[0], "score": hit[1], "start": start, "end": end}
+        for h in sorted(kept, key=lambda h: h["start"]):
+            if h["score"] > best.get(h["licence"], {"score": 0})["score"]:
+                best[h["licence"]] = h
         return sorted(best.values(), key=lambda h: (h["start"], h["licence"]))
 
 
