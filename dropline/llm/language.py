@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropline.llm.common import save
@@ -19,6 +19,7 @@ from dropline.sources.tables import read_table
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
+PRIOR = 2_000  # words or n-grams that the languages' common frequencies weigh
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -53,6 +54,7 @@ class Scorer:
     """Scores texts by a model and remembers the blank-separated chunks it has seen, up to ``slots`` at a time."""
 
     def __init__(self, model: LanguageModel, slots: int = 600_000):
+        slots = max(1_000, min(slots, 120_000_000 // (len(model.languages) + 1)))
         self.model, self.slots = model, slots
         self.table = np.zeros((slots, len(model.languages) + 1), dtype=np.float32)  # last column: words in the chunk
         self.seen: dict[str, int] = {}
@@ -94,17 +96,16 @@ class Scorer:
         return self.model.languages[best], float(odds[best] / odds.sum())
 
 
-def fit_languages(labelled: DataFrame, rows_per_language: int = 1_000, max_languages: int = 200,
-                  max_entries: int = 300_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, rows_per_language: int = 1_000, max_entries: int = 300_000) -> LanguageModel:
     """Learn word and n-gram frequencies from the columns ``text`` and ``lang``.
 
-    Learning takes a random sample of about ``rows_per_language`` rows of each of the ``max_languages`` most frequent
-    labels and keeps the ``max_entries`` most frequent words and n-grams, so the model has the same size for any corpus.
+    Learning takes a random sample of about ``rows_per_language`` rows of each label and keeps the most
+    frequent words and n-grams of each, ``max_entries`` in all, so the model has the same size for any corpus.
     Rows with a null text or label teach nothing; without any row the model knows no language.
     """
     ship_package(labelled.sparkSession)
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
+    sizes = dict(labelled.groupBy("lang").count().collect())
     if not sizes:
         return LanguageModel([], {}, {}, np.zeros((1, 0), dtype=np.float32))
 
@@ -132,16 +133,21 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 1_000, max_langu
     counts = save(words.mapInPandas(count_grams, "lang string, size int, gram string, n long")
                   .groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")), "language-counts")
     totals = counts.groupBy("size", "lang").agg(F.sum("n").alias("n")).toPandas()
-    kept = counts.orderBy(F.desc("n"), "size", "gram", "lang").limit(max_entries).toPandas()
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "size", "gram")))
+    kept = ranked.where(F.col("rank") <= max(1, min(max_entries, 60_000_000 // len(sizes)) // len(sizes))).select("size", "gram").distinct()
+    kept = counts.join(kept, ["size", "gram"]).orderBy("size", "gram", "lang").toPandas()
     languages = sorted(totals["lang"].unique())
     column = {lang: i for i, lang in enumerate(languages)}
     total = np.ones((LONGEST_GRAM + 1, len(languages)))
     total[totals["size"], totals["lang"].map(column)] += totals["n"]
     rows: dict[tuple[int, str], int] = {}
     at = [rows.setdefault(key, len(rows)) for key in zip(kept["size"].tolist(), kept["gram"], strict=True)]
-    found = np.full((len(rows) + 1, len(languages)), 0.5)
-    found[at, kept["lang"].map(column)] += kept["n"]
-    scores = np.log(found / total[[size for size, _ in rows] + [0]])
+    found = np.zeros((len(rows) + 1, len(languages)))
+    found[at, kept["lang"].map(column)] = kept["n"]
+    of_size = total[[size for size, _ in rows] + [0]]
+    # Each language leans to the mean of all languages' frequencies, the more the less text it has.
+    common = (found / of_size).mean(axis=1, keepdims=True)
+    scores = np.log((found + PRIOR * common + 1e-9) / (of_size + PRIOR))
     scores[-1] = 0
     return LanguageModel(languages, {g: r for (size, g), r in rows.items() if not size},
                          {g: r for (size, g), r in rows.items() if size}, scores.astype(np.float32))
