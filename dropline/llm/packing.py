@@ -33,7 +33,9 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
         super().__init__()
-        full = Tokenizer.from_str(spec)
+        self.full = full = Tokenizer.from_str(spec)
+        added = [regex.escape(t["content"]) for t in json.loads(spec).get("added_tokens") or []]
+        self.has_added = regex.compile("|".join(added), regex.IGNORECASE).search if added else lambda text: None
         self.normalize = full.normalizer.normalize_str
         self.split = regex.compile(json.loads(spec)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.model = Tokenizer(full.model)
@@ -53,6 +55,10 @@ class WordIds(dict):
         return ids
 
     def of_text(self, text: str) -> bytes:
+        """The text's ids. Texts with one of the tokenizer's added tokens, such as an end mark, go through it whole."""
+        if self.has_added(text):
+            ids = self.full.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
         if len(self) > self.max_chunks:
             self.clear()
         if len(self.pieces) > self.max_pieces:
