@@ -32,7 +32,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     digests = pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
     sized = digests.where(F.col("size") >= SMALLEST_REVISIT)
     first = sized.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = save(sized.join(first, "digest").where("page_id > first").select("page_id", "first").distinct(), "revisits")
+    revisits = save(sized.join(first, "digest").where("page_id > first").select("page_id", "digest", "first").distinct(), "revisits")
 
     again = F.col("first").isNotNull()
     body = F.when(again, "").otherwise(payload)
@@ -41,7 +41,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         ("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
         ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "")),
-        ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.sha2(payload, 256))),
+        ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         ("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("first").cast("string"), F.lit(">"))),
         ("WARC-Profile", F.when(again, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         ("Content-Type", F.lit("text/html")),
@@ -50,7 +50,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     head = F.concat_ws(LINE, *[F.concat(F.lit(f"{name}: "), value) for name, value in fields])
     # The writer ends each row with one more line break: two close a record.
     record = F.concat(F.lit(MAGIC), head, F.lit(LINE * 2), body, F.lit(LINE))
-    pages.join(revisits, "page_id", "left").select(record.alias("value")).write.text(folder, lineSep=LINE)
+    pages.withColumn("digest", F.sha2(payload, 256)).join(revisits, ["page_id", "digest"], "left").select(record.alias("value")).write.text(folder, lineSep=LINE)
 
 
 def _parts(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,17 +216,18 @@ def restore_pages(records: DataFrame) -> DataFrame:
     """
     page = [F.regexp_extract(header_field(f), r"<urn:page:(-?\d+)>", 1).try_cast("long") for f in ("WARC-Record-ID", "WARC-Refers-To")]
     found = save(records.select(page[0].alias("page_id"), page[1].alias("refers_to"), header_field("WARC-Type").alias("record_type"),
-                                F.octet_length("payload").cast("long").alias("own_bytes"), F.sha2("payload", 256).alias("own_digest")), "records")
+                                F.octet_length("payload").cast("long").alias("own_bytes"), F.sha2("payload", 256).alias("own_digest"),
+                                F.regexp_extract(header_field("WARC-Payload-Digest"), "^sha256:(.*)$", 1).alias("payload_digest")), "records")
     again = F.col("record_type").eqNullSafe("revisit")
     revisits = found.where(again).drop("own_bytes", "own_digest")
-    stored = (found.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"))
-              .agg(F.max("own_bytes").alias("payload_bytes"), F.max("own_digest").alias("payload_digest"))
+    stored = (found.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), F.col("own_digest").alias("payload_digest"))
+              .agg(F.max("own_bytes").alias("payload_bytes"))
               .join(revisits.select("refers_to").distinct(), "refers_to", "left_semi")
               .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))))
     share = F.pmod(F.xxhash64("page_id"), F.lit(SHARES)).cast("int")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    return (found.where(~again).withColumnsRenamed({"own_bytes": "payload_bytes", "own_digest": "payload_digest"}).select(columns)
-            .unionAll(revisits.withColumn("share", share).join(stored, ["refers_to", "share"], "left").select(columns)))
+    return (found.where(~again).drop("payload_digest").withColumnsRenamed({"own_bytes": "payload_bytes", "own_digest": "payload_digest"}).select(columns)
+            .unionAll(revisits.withColumn("share", share).join(stored, ["refers_to", "share", "payload_digest"], "left").select(columns)))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

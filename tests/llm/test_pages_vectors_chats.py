@@ -17,6 +17,7 @@ def test_archives_give_back_every_page(spark, tmp_dir):
     rows += [(500 + i, None, f"start {inner * (i % 4)} end WARC/1.0\r\n" + "x" * (i * 300)) for i in range(20)]
     rows += [(900, "u", None), (901, "u", ""), (902, "u", "short"), (903, "u", "short"), (906, "u", "long copy " * 30), (905, "u\r\nX: y", "long copy " * 30),
              (904, "u", "long copy " * 30), (904, "u", "long copy " * 30)]
+    rows += [(910, "u", "first page " * 20), (911, "u", "first page " * 20), (911, "u", "another page " * 20), (912, "u", "another page " * 20)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     warc.write_archives(pages, f"{tmp_dir}/archives")
