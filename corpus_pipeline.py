@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropline.llm.common import save
@@ -10,7 +10,7 @@ from dropline.llm.credentials import find_secrets, redact, train_field
 from dropline.llm.decontamination import find_contamination
 from dropline.llm.language import UNDETERMINED, fit_languages, language_of
 from dropline.llm.packing import default_tokenizer, pack_documents
-from dropline.llm.simhash import near_duplicates
+from dropline.llm.simhash import near_duplicate_groups, simhash
 from dropline.sources.tables import read_table
 
 
@@ -21,10 +21,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate group."""
-    groups = near_duplicates(docs)
-    others = save(groups.where("doc_id > component_id").select("doc_id"), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti")
+    """Keep the document with the least id of each near-duplicate group, and one row of it.
+
+    Ids that are null or repeated don't tell rows apart, so their rows are ranked by group: least id, then least text.
+    """
+    groups = save(near_duplicate_groups(docs), "near-duplicate-groups")
+    unclear = save(groups.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("id")), "unclear-ids")
+    same_id = F.col("doc_id").eqNullSafe(F.col("id"))
+    others = groups.where("doc_id > component_id").select(F.col("doc_id").alias("id")).unionAll(unclear).distinct()
+    clear = docs.join(save(others, "near-duplicates"), same_id, "left_anti")
+    roots = groups.join(unclear, same_id, "left_semi").select("fingerprint", "component_id", "root").distinct()
+    first = F.row_number().over(Window.partitionBy("root").orderBy(F.asc_nulls_last("doc_id"), "text"))
+    ranked = (docs.join(unclear, same_id, "left_semi").withColumn("fingerprint", simhash("text")).join(roots, "fingerprint")
+              .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).withColumn("place", first))
+    return clear.unionByName(ranked.where("place = 1").select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

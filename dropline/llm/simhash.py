@@ -159,6 +159,11 @@ def near_duplicates(documents: DataFrame, shingle: int = 4) -> DataFrame:
     other. Repeated rows each get a row. A null ``doc_id`` belongs to its group but never names it. An empty table gives
     no rows. Other columns are ignored.
     """
+    return near_duplicate_groups(documents, shingle).select("doc_id", "fingerprint", "component_id")
+
+
+def near_duplicate_groups(documents: DataFrame, shingle: int = 4) -> DataFrame:
+    """The rows of :func:`near_duplicates` with ``root``, which also tells groups without any ``doc_id`` apart."""
     ship_package(documents.sparkSession)
     prints = save(documents.select("doc_id", simhash("text", shingle).alias("fingerprint")), "fingerprints")
     least = save(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
@@ -166,8 +171,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 4) -> DataFrame:
     rooted = save(least.join(roots, F.col("fingerprint") == F.col("node"), "left")
                   .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")), "rooted")
     names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return (prints.join(rooted.join(names, "root").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    return (prints.join(rooted.join(names, "root").select("fingerprint", "component_id", "root"), "fingerprint")
+            .select("doc_id", "fingerprint", "component_id", "root"))
 
 
 def documents_by_simhash(spark: SparkSession, data_dir: str) -> DataFrame:
