@@ -72,7 +72,7 @@ def nearest_codes(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFr
     for radius in range(SEGMENT_BITS + 1):
         met = (waiting.select("query", "bound", F.inline(_segments("query")))
                .select("query", "bound", "number", F.explode(_at_distance("value", radius)).alias("value"))
-               .join(index, ["number", "value"])
+               .join(index.hint("shuffle_hash"), ["number", "value"])  # the probes outgrow any broadcast
                .withColumn("distance", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).cast("int"))
                .where("distance <= bound").select("query", "code", "distance").distinct()
                .join(ids, "code").select("query", "id", "distance"))
