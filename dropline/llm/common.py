@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,23 @@ def save(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_held: tuple = (None, None, lambda: None)
+
+
+def held(owner: object, make: Callable[[], object] = lambda: None, release: Callable[[], None] = lambda: None) -> object:
+    """What ``make`` gives, kept by a Python worker for its next tasks until another ``owner`` asks.
+
+    Workers serve one operator after the other. Each operator's memory of words then takes the place of the one before;
+    ``release`` clears memory that lives elsewhere.
+    """
+    global _held
+    if _held[0] != owner:
+        _held[2]()
+        _held = (None, None, lambda: None)
+        _held = (owner, make(), release)
+    return _held[1]
+
+
 def text_slices(texts: pa.Array, max_chars: int = 2_000_000) -> Iterator[list[str]]:
     """The texts of an Arrow column in order (null as empty), in lists of about ``max_chars`` characters.
 

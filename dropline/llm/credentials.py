@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropline.llm.common import held, save
 from dropline.session import ship_package
 from dropline.sources.tables import read_table
 
@@ -83,6 +84,11 @@ def _features(tokens: list[str], at: int, file: list[str], joined: list[bool]) -
     return [hash_feature(f) for f in [*own, *file, f"{own[0]} {own[1]}", f"{keyword} {own[7]} {own[1]}", f"{own[1]} {own[8]}"]]
 
 
+def _forget_tokens() -> None:
+    for cached in (_is_keyword, _shape, hash_feature):
+        cached.cache_clear()
+
+
 @lru_cache(100_000)
 def hash_feature(name: str) -> int:
     """A feature's number below ``FEATURES``, alike in every process."""
@@ -259,6 +265,7 @@ def train_field(documents: DataFrame, examples: int = 3_000) -> SecretField:
     ship_package(documents.sparkSession)
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held("secrets", release=_forget_tokens)
         for batch in batches:
             rows = {(str(f), str(y), max(y)) for t in batch["text"] for f, y in labelled_chains(t)}
             yield pd.DataFrame(list(rows), columns=["features", "labels", "secret"])
@@ -266,7 +273,7 @@ def train_field(documents: DataFrame, examples: int = 3_000) -> SecretField:
     found = (documents.select("text").where("text is not null")
              .mapInPandas(collect, "features string, labels string, secret int"))
     found = found.groupBy("features").agg(F.max("labels").alias("labels"), F.max("secret").alias("secret"))
-    hashed = found.withColumn("h", F.xxhash64("features"))
+    hashed = save(found.withColumn("h", F.xxhash64("features")), "labelled-chains")
     chosen = [r for secret in (INSIDE, BEGIN, OUTSIDE)
               for r in hashed.where(F.col("secret") == secret).orderBy("h", "features").limit(examples).collect()]
     numbers = [([[int(n) for n in re.findall(r"\d+", row)] for row in re.findall(r"\[([^\[\]]+)\]", r.features)],
@@ -288,7 +295,11 @@ def find_secrets(field: SecretField, spark: SparkSession) -> Callable[[Column |
         more = [("field", a, b) for a, b in shared.value.spans(text) if not any(s <= a and b <= e for _, s, e in found)]
         return [{"kind": k, "start": a, "end": b} for k, a, b in sorted(found + more, key=_order)]
 
-    return F.arrow_udf(lambda texts: pa.array([scan(t.as_py() or "") for t in texts], type=kind), SPANS)
+    def find(texts: pa.Array) -> pa.Array:
+        held("secrets", release=_forget_tokens)
+        return pa.array([scan(t.as_py() or "") for t in texts], type=kind)
+
+    return F.arrow_udf(find, SPANS)
 
 
 def redact(text: Column, spans: Column) -> Column:
