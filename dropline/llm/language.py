@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dropline.llm.common import save
+from dropline.llm.common import held, save
 from dropline.session import ship_package
 from dropline.sources.tables import read_table
 
@@ -66,7 +66,7 @@ class Scorer:
             bounds.append(len(rows))
             rows.append(-1)
             weights.append(1.0)
-            words = _WORD.findall(chunk.lower())
+            words = [w for w in _WORD.findall(chunk.lower()) if not w.isnumeric()]  # number signs such as a half aren't letters
             counts.append(len(words))
             for word in words:
                 known = self.model.evidence(word)
@@ -162,7 +162,7 @@ def language_of(model: LanguageModel, spark: SparkSession) -> Callable[[Column |
     shared = spark.sparkContext.broadcast(model)  # bounded by the limits of fit_languages
 
     def predict(texts: pa.Array) -> pa.Array:
-        scorer = _scorer(shared)
+        scorer = held((id(shared.value), "scorer"), lambda: Scorer(shared.value))
         langs, scores = zip(*(scorer.text(t.as_py()) for t in texts), strict=True) if len(texts) else ((), ())
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                           names=["lang", "score"])
@@ -170,18 +170,6 @@ def language_of(model: LanguageModel, spark: SparkSession) -> Callable[[Column |
     return F.arrow_udf(predict, "lang string, score double")
 
 
-_SCORERS: dict[int, Scorer] = {}
-
-
-def _scorer(shared) -> Scorer:
-    """One scorer per Python worker and model, so that its memory of words serves all batches."""
-    model = shared.value
-    if id(model) not in _SCORERS:
-        _SCORERS.clear()
-        _SCORERS[id(model)] = Scorer(model)
-    return _SCORERS[id(model)]
-
-
 def held_out(doc_id: Column) -> Column:
     """A third of the documents, chosen by a checksum of the id, that no model learns from; so are those without an id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(True))

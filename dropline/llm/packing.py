@@ -15,6 +15,7 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from dropline.llm.common import held
 from dropline.session import ship_package
 from dropline.sources.tables import read_table
 
@@ -152,7 +153,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 40
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = _word_ids(spec), Packer(capacity)
+        words, packer = held(hash(spec.value), lambda: WordIds(spec.value)), Packer(capacity)
         first = TaskContext.get().partitionId() << 40
         crc: dict[int, tuple] = {}  # ids of the pieces in open windows
         row = 0
@@ -185,18 +186,6 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 40
     return documents.select("doc_id", "text").mapInArrow(pack, SCHEMA)
 
 
-_WORDS: dict[int, WordIds] = {}
-
-
-def _word_ids(spec) -> WordIds:
-    """One cache per Python worker and tokenizer; workers run many tasks."""
-    key = hash(spec.value)
-    if key not in _WORDS:
-        _WORDS.clear()
-        _WORDS[key] = WordIds(spec.value)
-    return _WORDS[key]
-
-
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     names = [c.split()[0] for c in SCHEMA.split(", ")]
     columns = list(zip(*rows, strict=True)) if rows else [[] for _ in names]

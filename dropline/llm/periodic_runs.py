@@ -156,7 +156,7 @@ def periodic_runs(text: Column | str) -> Column:
     """
     def find(texts: pa.Array) -> pa.Array:
         offsets, columns, collapsed = [0], [], []
-        for part in text_slices(texts):
+        for part in text_slices(texts, 500_000):
             number = defaultdict(count().__next__)
             split = [t.split() for t in part]
             lengths = np.array([len(w) + 1 for w in split])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from dropline.llm.common import save
+from dropline.llm.common import held, save
 from dropline.llm.components import connected_components
 from dropline.session import ship_package
 from dropline.sources.tables import read_table
@@ -47,6 +47,7 @@ def fingerprint_text(text: str | None, shingle: int) -> int:
 def simhash(text: Column | str, shingle: int = 4) -> Column:
     """The fingerprint of a text column as a signed 64-bit number; null or wordless texts give 0."""
     def fingerprints(texts: pa.Array) -> pa.Array:
+        held("fingerprints")
         values = [fingerprint_text(t.as_py(), shingle) for t in texts]
         return pa.array(np.array(values, dtype=np.uint64).view(np.int64))
 
