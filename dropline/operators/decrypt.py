@@ -60,7 +60,8 @@ def decrypt_files(files: DataFrame, keys: DataFrame, system_of: Column, out_dir:
     """Decrypt ``files`` (binaryFile rows) with the key of each file's source system.
 
     ``keys`` holds ``(system, key)`` rows (key as bytes); ``system_of`` derives a
-    file's system from its columns. A file whose system has no key fails the run.
+    file's system from its columns. A file whose system has no key fails the run. Where
+    ``decryptor`` gives null, nothing is written and the output columns are null.
     Writes each output under ``out_dir``, in a folder per source folder so that
     equal names never meet, and returns ``DECRYPTED_SCHEMA`` rows plus the plain
     text's line count and digest.
@@ -80,6 +81,9 @@ def decrypt_files(files: DataFrame, keys: DataFrame, system_of: Column, out_dir:
         for pdf in batches:
             out = []
             for sp, sn, on, data in zip(pdf["source_path"], pdf["source_name"], pdf["output_name"], pdf["plain"]):
+                if data is None:
+                    out.append((sp, sn, on, None, None, None, None))
+                    continue
                 folder = hashlib.sha256(sp.rsplit("/", 1)[0].encode()).hexdigest()[:12]
                 target = f"{out_dir.rstrip('/')}/{folder}/{on}"
                 dfs, p = _arrow_fs(target)
@@ -89,8 +93,9 @@ def decrypt_files(files: DataFrame, keys: DataFrame, system_of: Column, out_dir:
                 blob = bytes(data)
                 lines = blob.count(line_sep) + 1 if blob else 0
                 out.append((sp, sn, on, target, len(blob), lines, hashlib.sha256(blob).hexdigest()))
-            yield pd.DataFrame(out, columns=["source_path", "source_name", "output_name", "output_path",
-                                             "size_bytes", "line_count", "sha256"])
+            written = pd.DataFrame(out, columns=["source_path", "source_name", "output_name", "output_path",
+                                                 "size_bytes", "line_count", "sha256"])
+            yield written.astype({"size_bytes": "Int64", "line_count": "Int64"})
 
     schema = T.StructType(DECRYPTED_SCHEMA.fields + [T.StructField("line_count", T.LongType()),
                                                      T.StructField("sha256", T.StringType())])
