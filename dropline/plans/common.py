@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dropline.functions.dates import holiday_calendar, shift_one_date
@@ -46,13 +46,21 @@ class JobSpec:
         return Dialect(delimiter=self.delimiter or "|", quoting=(self.quoting or "ALL"), header=self.with_header)
 
 
+def _job(row: Row) -> JobSpec:
+    return JobSpec(**{k: row.asDict().get(k) for k in JobSpec.__dataclass_fields__})
+
+
 def load_job(spark: SparkSession, data_dir: str, job_nm: str) -> JobSpec:
     """Read one job definition (configuration, a single row) from ``extract_jobs``."""
     row = read_table(spark, data_dir, "extract_jobs").where(F.col("job_nm") == job_nm).first()
     if row is None:
         raise KeyError(f"unknown job {job_nm}")
-    d = row.asDict()
-    return JobSpec(**{k: d.get(k) for k in JobSpec.__dataclass_fields__})
+    return _job(row)
+
+
+def load_jobs(spark: SparkSession, data_dir: str) -> list[JobSpec]:
+    """All job definitions: configuration, one row per job."""
+    return [_job(r) for r in read_table(spark, data_dir, "extract_jobs").orderBy("job_nm").collect()]
 
 
 def holidays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def run_dated_extract(spark: SparkSession, job: JobSpec, source: DataFrame, pos_
                       raise_on_failure: bool = True) -> ExtractRun:
     """Export ``source`` rows of ``pos_dt`` for ``job``; deliver to ``target_dir``; log the run.
 
-    With ``date_col`` None the source is taken as already restricted to the date.
+    With ``date_col`` None the source is taken as already restricted to the date. After a failed run neither folder has
+    files of the date in use: a receiver never finds a control file without its data, nor an earlier run's data.
     """
     rows = source if date_col is None else source.where(F.col(date_col) == F.lit(pos_dt))
     naming = job.naming(pos_dt)
@@ -62,6 +63,8 @@ def run_dated_extract(spark: SparkSession, job: JobSpec, source: DataFrame, pos_
         status, message = "SUCCESS", ""
     except Exception as exc:
         result, status, message, error = None, "FAILED", failure_message(exc), exc
+        for folder in filter(None, (target_dir, out_dir)):
+            set_date_aside(spark, folder, naming)
     if run_log_path is not None:
         files = [(st.path, st.length) for p in (result.files + [result.control_file] if result else [])
                  for st in fs(spark).list_files(p, False)]

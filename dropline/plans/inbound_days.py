@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropline.functions.dates import first_eight_digit_run
+from dropline.functions.render import header_line, render_line
 from dropline.operators.archives import expand_to_table, list_archives
 from dropline.operators.decrypt import decrypt_files
 from dropline.operators.keys import KeyService, build_key_table
 from dropline.plans.common import JobSpec
 from dropline.session import fs, new_work_dir, stored
-from dropline.sinks.delimited import export_delimited_by_date
 from dropline.sinks.delivery import deliver_files
+from dropline.sinks.files import write_named_files
 from dropline.sinks.runlog import append_run_log
 from dropline.sources.fixed_width import CARD_BODY_KEY, decode_line, slice_field
 
@@ -102,28 +103,25 @@ def prepare_inbound_days(spark: SparkSession, archives: str, system: str, system
     failed = delivered.where("status <> 'Completed'").select("file_date").distinct()
     day_keys = (delivered.where("reason is null").select("file_date", F.explode("keys").alias("wrapped_key")).distinct()
                 .join(failed, "file_date", "left_anti").join(keys, ["file_date", "wrapped_key"]))
-    key_files = deliver_key_files(spark, day_keys, job, places.target, f"{work}/keys", clock)
+    key_files = write_key_files(day_keys, job, places.target, clock)
     everything = delivered.select("file_date", "target_path", "target_size", "status", "reason").unionByName(key_files)
     append_run_log(day_runs(everything, job, places.target, clock), places.run_log)
     return delivered.drop("keys")
 
 
-def deliver_key_files(spark: SparkSession, day_keys: DataFrame, job: JobSpec, target: str, work: str, clock: _dt.datetime) -> DataFrame:
-    """Write one key file per date that has keys, all in one pass, and copy them to the target."""
-    dated = day_keys.withColumn("day", F.to_date("file_date", "yyyyMMdd"))
+def write_key_files(day_keys: DataFrame, job: JobSpec, target: str, clock: _dt.datetime) -> DataFrame:
+    """Write one key file per date that has keys straight to the target; each appears there complete."""
     name = F.concat(F.lit(f"{job.base_file_name}_"), F.col("file_date"), F.lit(f".{job.file_extension}"))
-    table = dated.select("day", F.col("day").cast("string").alias("date_of_key"), F.lit(clock.date().isoformat()).alias("date_of_generated_key"),
-                         "encrypted_key", F.col("wrapped_key").alias("hsm_key"), name.alias("data_file_name"))
-    written = export_delimited_by_date(table, "day", work, job.naming, 2 ** 62, job.dialect(), table.columns[1:],
-                                       [F.col("hsm_key").asc()], clock=clock)
-    for result in written.values():
-        if isinstance(result, Exception):
-            raise result
-    paths = [(d.strftime("%Y%m%d"), r.files[0], f"{target}/{d:%Y%m%d}/{r.files[0].rsplit('/', 1)[-1]}") for d, r in written.items()]
-    files = spark.createDataFrame(paths, "file_date string, file_path string, target_path string")
-    copies = stored(deliver_files(files), "key-file-copies")
-    return (files.join(copies.select("target_path", "target_size", "status"), "target_path")
-            .select("file_date", "target_path", "target_size", "status", F.lit(None).cast("string").alias("reason")))
+    table = day_keys.select(F.to_date("file_date", "yyyyMMdd").cast("string").alias("date_of_key"), F.lit(clock.date().isoformat()).alias("date_of_generated_key"),
+                            "encrypted_key", F.col("wrapped_key").alias("hsm_key"), name.alias("data_file_name"), "file_date")
+    dialect, columns = job.dialect(), table.columns[:-1]
+    end = F.lit(dialect.line_end)
+    lines = table.select("file_date", "data_file_name", render_line(table, columns, dialect).alias("line")).groupBy("file_date", "data_file_name")
+    text = F.concat(F.lit(header_line(columns, dialect)), end, F.array_join(F.array_sort(F.collect_list("line")), dialect.line_end), end)
+    files = lines.agg(text.alias("text")).select(F.concat_ws("/", F.lit(target), "file_date", "data_file_name").alias("path"), F.encode("text", "UTF-8").alias("content"))
+    return stored(write_named_files(files), "key-files").select(
+        F.substring_index(F.substring_index("path", "/", -2), "/", 1).alias("file_date"), F.col("path").alias("target_path"),
+        F.col("size_bytes").alias("target_size"), F.lit("Completed").alias("status"), F.lit(None).cast("string").alias("reason"))
 
 
 def day_runs(files: DataFrame, job: JobSpec, target: str, clock: _dt.datetime) -> DataFrame:
