@@ -52,8 +52,8 @@ def compact_table(spark: SparkSession, path: str, partition_col: str, threshold:
     """Rewrite every partition to ``files_per_partition_after`` files when the table has more than ``threshold``.
 
     Returns True when the table was compacted. Rows are unchanged. New files are complete before any old one is
-    touched; a ``ready`` mark then starts the swap, which sets old files aside before new ones move in. A run that finds
-    such a mark of a stopped run finishes its swap first. The replaced files stay under ``_compaction-*/old``, which
+    touched; a ``ready`` mark with the names of the files they replace then starts the swap, which sets those aside before
+    new ones move in. A run that finds such a mark of a stopped run finishes its swap first; files added since then stay. The replaced files stay under ``_compaction-*/old``, which
     readers of the table skip.
     """
     h = fs(spark)
@@ -63,7 +63,8 @@ def compact_table(spark: SparkSession, path: str, partition_col: str, threshold:
     before = files_per_partition(spark, path)
     if sum(len(v) for v in before.values()) <= threshold:
         return False
-    table = read_partitioned(spark, path, partition_col)
+    replaced = [s for files in before.values() for s in files]
+    table = read_partitioned(spark, path, partition_col, [s.path for s in replaced])
     work = f"{path.rstrip('/')}/_compaction-{uuid.uuid4().hex[:12]}"
     values = table.select(F.collect_set(partition_col)).first()[0]  # one value per folder
     place = F.coalesce(F.array_position(F.lit(sorted(values)), F.col(partition_col)), F.lit(0)).cast("int") if values else F.lit(0)
@@ -71,7 +72,7 @@ def compact_table(spark: SparkSession, path: str, partition_col: str, threshold:
     (table.withColumn("_file", place * files_per_partition_after + share)
      .repartitionById((len(values) + 1) * files_per_partition_after, "_file").drop("_file")
      .write.partitionBy(partition_col).parquet(f"{work}/new"))
-    h.write_bytes(f"{work}/ready", b"")
+    h.write_bytes(f"{work}/ready", "\n".join(s.name for s in replaced).encode())
     _swap_in(spark, path, work)
     h.delete(f"{work}/new", recursive=True)
     return True
@@ -81,23 +82,24 @@ def _swap_in(spark: SparkSession, path: str, work: str) -> None:
     """Replace each partition's files by those in ``work``; safe to repeat from any point."""
     h = fs(spark)
     root, mark = h.qualify(path).rstrip("/"), f"compacted-{work.rstrip('/')[-12:]}-"
+    replaced = set(h.read_bytes(f"{work}/ready").decode().split("\n"))
     current = files_per_partition(spark, path)
     for part, files in files_per_partition(spark, f"{work}/new").items():
         h.mkdirs(f"{work}/old/{part}")
         for old in current.get(part, []):
-            if not old.name.startswith(mark):
+            if old.name in replaced:
                 h.rename(old.path, f"{work}/old/{part}/{old.name}")
         for new in files:
             h.rename(new.path, f"{root}/{part}/{mark}{new.name}")
     h.rename(f"{work}/ready", f"{work}/done")
 
 
-def read_partitioned(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
-    """Read a partitioned table keeping the partition column as text (no type inference)."""
+def read_partitioned(spark: SparkSession, path: str, partition_col: str, files: list[str] | None = None) -> DataFrame:
+    """Read a partitioned table, or only some of its files, keeping the partition column as text (no type inference)."""
     data_schema = spark.read.parquet(*[s.path for s in data_files(spark, path)[:1]]).schema
     schema = T.StructType([f for f in data_schema.fields if f.name != partition_col]
                           + [T.StructField(partition_col, T.StringType())])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).option("basePath", path).parquet(*(files or [path]))
 
 
 def partition_file_counts(spark: SparkSession, path: str, partition_col: str) -> DataFrame:

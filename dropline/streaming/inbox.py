@@ -7,12 +7,15 @@ its own ``batch=<id>`` folder with overwrite, so a batch replayed after a failur
 replaces its own output instead of adding to it. The paths of a batch's files
 are stored with it, and files move to the archive folder only once their batch is
 committed, at the end of this run or at the start of the next. A batch that is
-replayed therefore always finds its files. Producers must
-move files into the inbox complete (rename), never write them in place.
+replayed therefore always finds its files. A file that arrives under a name used
+before, with another time or size, is a new file: it is processed too, and the
+archive keeps both. Producers must move files into the inbox complete (rename),
+never write them in place.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +52,7 @@ def run_inbox(spark: SparkSession, inbox: str, checkpoint: str, sink: str, archi
     """Process every complete file now in the inbox, then stop (``availableNow``)."""
     from dropline.session import fs
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(inbox)
@@ -61,26 +64,49 @@ def run_inbox(spark: SparkSession, inbox: str, checkpoint: str, sink: str, archi
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (process(batch).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}"))
-        batch.select("path").distinct().write.mode("overwrite").parquet(f"{inputs}/batch={batch_id}")
+        batch.select("path", F.unix_millis("modificationTime").alias("modified"), "length").distinct().write.mode("overwrite").parquet(f"{inputs}/batch={batch_id}")
 
     archive_committed(spark, inbox, checkpoint, inputs, archive)
+    readmit_used_names(spark, inbox, checkpoint, inputs)
     q = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     archive_committed(spark, inbox, checkpoint, inputs, archive)
 
 
-def archive_committed(spark: SparkSession, inbox: str, checkpoint: str, inputs: str, archive: str) -> None:
-    """Move the inbox files of committed batches to the archive folder; files moved earlier are left alone."""
+def _waiting_files(spark: SparkSession, inbox: str, checkpoint: str, inputs: str) -> DataFrame | None:
+    """Files in the inbox whose path a committed batch has read; ``done`` if it was this very file."""
     from dropline.session import fs
     h = fs(spark)
     committed = [int(s.name) for s in h.list_dir(f"{checkpoint.rstrip('/')}/commits") if s.name.isdigit()]
-    waiting = [(s.path,) for s in h.list_files(inbox, False)]
+    waiting = [(s.path, s.modification_time_ms, s.length) for s in h.list_files(inbox) if not s.name.startswith((".", "_"))]
     if not committed or not waiting or not h.list_dir(inputs):
-        return
-    done = spark.read.schema("path string, batch int").parquet(inputs).where(F.col("batch") <= max(committed))
-    for row in spark.createDataFrame(waiting, "path string").join(done, "path", "left_semi").collect():
-        h.rename(row.path, f"{archive.rstrip('/')}/{row.path.rsplit('/', 1)[-1]}")
+        return None
+    read = (spark.read.schema("path string, modified long, length long, batch int").parquet(inputs)
+            .where(F.col("batch") <= max(committed)).select("path", F.col("modified").alias("then"), F.col("length").alias("size")))
+    same = (F.col("then") == F.col("modified")) & (F.col("size") == F.col("length"))
+    return (spark.createDataFrame(waiting, "path string, modified long, length long").join(read, "path")
+            .groupBy("path").agg(F.max(F.coalesce(same, F.lit(True))).alias("done")))
+
+
+def readmit_used_names(spark: SparkSession, inbox: str, checkpoint: str, inputs: str) -> None:
+    """Move new files with names used before to folders of their own, as the stream reads each path only once."""
+    from dropline.session import fs
+    h, waiting = fs(spark), _waiting_files(spark, inbox, checkpoint, inputs)
+    for row in waiting.where("not done").collect() if waiting else ():
+        folder = f"{inbox.rstrip('/')}/again-{uuid.uuid4().hex[:12]}"
+        h.mkdirs(folder)
+        h.rename(row.path, f"{folder}/{row.path.rsplit('/', 1)[-1]}")
+
+
+def archive_committed(spark: SparkSession, inbox: str, checkpoint: str, inputs: str, archive: str) -> None:
+    """Move the inbox files of committed batches to the archive folder; files moved earlier are left alone."""
+    from dropline.session import fs
+    h, waiting = fs(spark), _waiting_files(spark, inbox, checkpoint, inputs)
+    for row in waiting.where("done").collect() if waiting else ():
+        name = row.path.rsplit("/", 1)[-1]
+        taken = h.exists(f"{archive.rstrip('/')}/{name}")
+        h.rename(row.path, f"{archive.rstrip('/')}/{uuid.uuid4().hex[:8] + '-' if taken else ''}{name}")
 
 
 def inbox_results(spark: SparkSession, sink: str) -> DataFrame:
