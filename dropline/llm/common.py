@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +27,14 @@ def save(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the system, where the C library can; it otherwise stays with the process."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 _held: tuple = (None, None, lambda: None)
 
 
@@ -38,6 +48,7 @@ def held(owner: object, make: Callable[[], object] = lambda: None, release: Call
     if _held[0] != owner:
         _held[2]()
         _held = (None, None, lambda: None)
+        _return_memory()
         _held = (owner, make(), release)
     return _held[1]
 

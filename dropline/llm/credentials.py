@@ -267,8 +267,9 @@ def train_field(documents: DataFrame, examples: int = 3_000) -> SecretField:
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held("secrets", release=_forget_tokens)
         for batch in batches:
-            rows = {(str(f), str(y), max(y)) for t in batch["text"] for f, y in labelled_chains(t)}
-            yield pd.DataFrame(list(rows), columns=["features", "labels", "secret"])
+            for start in range(0, len(batch), 500):  # chains take far more memory than their texts
+                rows = {(str(f), str(y), max(y)) for t in batch["text"].iloc[start:start + 500] for f, y in labelled_chains(t)}
+                yield pd.DataFrame(list(rows), columns=["features", "labels", "secret"])
 
     found = (documents.select("text").where("text is not null")
              .mapInPandas(collect, "features string, labels string, secret int"))

@@ -53,7 +53,7 @@ class LanguageModel:
 class Scorer:
     """Scores texts by a model and remembers the blank-separated chunks it has seen, up to ``slots`` at a time."""
 
-    def __init__(self, model: LanguageModel, slots: int = 600_000):
+    def __init__(self, model: LanguageModel, slots: int = 300_000):
         slots = max(1_000, min(slots, 120_000_000 // (len(model.languages) + 1)))
         self.model, self.slots = model, slots
         self.table = np.zeros((slots, len(model.languages) + 1), dtype=np.float32)  # last column: words in the chunk
