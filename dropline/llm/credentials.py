@@ -291,32 +291,40 @@ def find_secrets(field: SecretField, spark: SparkSession) -> Callable[[Column |
     shared = spark.sparkContext.broadcast(field)  # FEATURES x 3 weights
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
-    def scan(text: str) -> list[dict]:
-        found = pattern_spans(text)
-        more = [("field", a, b) for a, b in shared.value.spans(text) if not any(s <= a and b <= e for _, s, e in found)]
-        return [{"kind": k, "start": a, "end": b} for k, a, b in sorted(found + more, key=_order)]
-
     def find(texts: pa.Array) -> pa.Array:
         held("secrets", release=_forget_tokens)
-        return pa.array([scan(t.as_py() or "") for t in texts], type=kind)
+        return pa.array([all_spans(shared.value, t.as_py() or "") for t in texts], type=kind)
 
     return F.arrow_udf(find, SPANS)
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """The text with each secret replaced by ``[secret]``; spans that overlap become one."""
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+def all_spans(field: SecretField, text: str) -> list[dict]:
+    """A text's secrets in order: matches of the fixed patterns, and what the field adds."""
+    found = pattern_spans(text)
+    more = [("field", a, b) for a, b in field.spans(text) if not any(s <= a and b <= e for _, s, e in found)]
+    return [{"kind": k, "start": a, "end": b} for k, a, b in sorted(found + more, key=_order)]
+
+
+def redact_secrets(field: SecretField, spark: SparkSession) -> Callable[[Column | str], Column]:
+    """A column function that replaces each secret of a text by ``[secret]``; spans that overlap become one.
+
+    Finding and replacing are one step, so a task needs one Python worker only. Null stays null.
+    """
+    shared = spark.sparkContext.broadcast(field)  # FEATURES x 3 weights
+
+    def cut(texts: pa.Array) -> pa.Array:
+        held("secrets", release=_forget_tokens)
         out = []
-        for value, marks in zip(texts, found, strict=True):
+        for value in texts:
             whole, kept, at = value.as_py(), [], 0
-            for m in marks.as_py() or []:
+            for m in all_spans(shared.value, whole or ""):
                 if m["start"] >= at:
                     kept += [whole[at:m["start"]], "[secret]"]
                 at = max(at, m["end"])
             out.append("".join([*kept, whole[at:]]) if kept else whole)
         return pa.array(out, pa.string())
 
-    return F.arrow_udf(cut, "string")(text, spans)
+    return F.arrow_udf(cut, "string")
 
 
 def listed(spans: Column) -> Column:
