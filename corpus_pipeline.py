@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dropline.llm import credentials
 from dropline.llm.common import save
-from dropline.llm.credentials import find_secrets, redact, train_field
 from dropline.llm.decontamination import find_contamination
 from dropline.llm.language import UNDETERMINED, fit_languages, language_of
 from dropline.llm.packing import default_tokenizer, pack_documents
@@ -38,15 +38,19 @@ def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a benchmark item."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    leaks = save(found.where("n_hit > 0").select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti")
+    """Drop documents that share ten consecutive words with a benchmark item.
+
+    Texts are told apart by their hash, as ids may be null or repeated.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = find_contamination(texts, read_table(spark, sf_dir, "benchmark"))
+    leaks = save(found.where("n_hit > 0").select(F.col("doc_id").alias("leak")).distinct(), "leaks")
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leak"], "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mark; the documents stay."""
-    clean = docs.withColumn("text", redact(F.col("text"), find_secrets(train_field(docs), spark)("text")))
+    clean = docs.withColumn("text", credentials.redact_secrets(credentials.train_field(docs), spark)("text"))
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
