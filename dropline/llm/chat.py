@@ -10,10 +10,15 @@ from dropline.sources.tables import read_table
 SHARED_ROLE = "system"
 
 
+def _unmarked(words: Column) -> Column:
+    """The words with a backslash more in each ``<|``, ``<\\|`` and so on, so that no text can open or end a turn."""
+    return F.regexp_replace(words, r"<(\\*)\|", r"<\\$1|")
+
+
 def _header(speaker: Column, own: Column) -> Column:
     return (F.when(own, "<|im_start|>assistant\n")
             .when(speaker == SHARED_ROLE, "<|im_start|>system\n")
-            .otherwise(F.concat(F.lit("<|im_start|>user name="), speaker, F.lit("\n"))))
+            .otherwise(F.concat(F.lit("<|im_start|>user name="), F.regexp_replace(_unmarked(speaker), r"\R", " "), F.lit("\n"))))
 
 
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
@@ -22,14 +27,15 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     ``turns`` has ``conv_id, turn, role, text``; ``role`` names the speaker. System turns are instructions: they stay
     system turns in every rendering and have no rendering of their own. Returns ``conv_id, perspective, text,
     loss_spans, n_turns, n_own_turns``. ``loss_spans`` holds the character ranges (end exclusive) of the assistant's
-    words and their end marks, the only parts to learn from.
+    words and their end marks, the only parts to learn from. Turn marks in a text or name get a backslash (``<\\|im_end|>``),
+    and line breaks in a name become blanks, so only real turns begin or end one.
 
     Turns are ordered by ``turn`` (null last), then speaker, then text; repeated rows are kept. A null role is the
     speaker ``unknown``, a null text is empty. Rows without a ``conv_id`` form one dialogue. A dialogue of system turns
     alone, like an empty table, gives no rows. Other columns are ignored.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("speaker"),
-                        F.coalesce("text", F.lit("")).alias("words"))
+                        _unmarked(F.coalesce("text", F.lit(""))).alias("words"))
     people = F.collect_set(F.when(F.col("speaker") != SHARED_ROLE, F.col("speaker"))).over(Window.partitionBy("conv_id"))
     views = rows.withColumn("people", people).withColumn("perspective", F.explode("people"))
     own = F.col("speaker") == F.col("perspective")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -25,7 +26,7 @@ def word_pairs(text: str) -> Counter:
 
 
 class Templates:
-    """Licence texts as word pairs, sorted by size, and the words that begin a pair in any of them."""
+    """Licence texts as word pairs, and the pairs that tell whether a text needs a closer look."""
 
     def __init__(self, texts: Sequence[tuple[str, str]], threshold: float):
         self.threshold = threshold
@@ -34,11 +35,25 @@ class Templates:
         for i, (_, pairs, _) in enumerate(self.pairs):
             for pair in pairs:
                 self.all_pairs.setdefault(pair, []).append(i)
-        # Every text holds such a word, so lines without one need no closer look.
-        marks = ("licen", "permission", "copyright", "warrant")
-        if not all(any(m in text.lower() for m in marks) for _, text in texts):
-            marks = ("",)
-        self.may_hold = re.compile("|".join(marks), re.IGNORECASE | re.ASCII).search
+        self.marks = {pair for _, pairs, n in self.pairs for pair in self._needed(pairs, n)}
+
+    def _needed(self, pairs: Counter, size: int) -> Iterator[tuple[str, str]]:
+        """Pairs of which every passage that reaches the threshold t holds at least one.
+
+        Such a passage shares t / (2 - t) of the licence's pairs or more, so it can't lack more than the rest. Long words
+        are rare in other texts, so they come first.
+        """
+        spare = size - math.ceil(size * self.threshold / (2 - self.threshold) - 1e-9)
+        for pair in sorted(pairs, key=lambda p: (-len(p[0]) - len(p[1]), p)):
+            yield pair
+            spare -= pairs[pair]
+            if spare < 0:
+                return
+
+    def may_hold(self, text: str) -> bool:
+        """Whether any licence can reach the threshold in the text; false for most texts, at little cost."""
+        words = _WORD.findall(text.lower())
+        return not self.marks.isdisjoint(zip(words, words[1:], strict=False))
 
     def best(self, passage: str) -> tuple[str, float] | None:
         """The most similar licence at or above the threshold.

@@ -19,6 +19,11 @@ _STOPS = "".join(regex.findall(r"\p{Sentence_Terminal}", "".join(map(chr, range(
 _HAS_OTHER_STOP = re.compile(f"[{_STOPS.translate(dict.fromkeys(map(ord, '.!?')))}]").search
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?]*|[.!?]+")  # the same for texts without other stops, and much faster
 _ANY_SENTENCE = re.compile(rf"[^{re.escape(_STOPS)}\n]+[{re.escape(_STOPS)}]*|[{re.escape(_STOPS)}]+")
+# The same with single line breaks taken as blanks; an empty line still ends a sentence.
+_WRAPPED_SENTENCE = re.compile(r"[^.!?\n]+(?:\n(?!\s*\n)[^.!?\n]*)*[.!?]*|[.!?]+")
+_ANY_WRAPPED_SENTENCE = re.compile(
+    rf"[^{re.escape(_STOPS)}\n]+(?:\n(?!\s*\n)[^{re.escape(_STOPS)}\n]*)*[{re.escape(_STOPS)}]*|[{re.escape(_STOPS)}]+")
+_LINE_ENDS = tuple(_STOPS)
 _CLAUSE = re.compile(r"[^,]+,?|,")
 LONG_SENTENCE = 16  # words; longer sentences are cut after their commas
 
@@ -35,14 +40,16 @@ PASSAGE = 49
 LONG_RUN = 30  # words of a run that doesn't follow sentences
 
 
-def sentences(text: str) -> list[tuple[int, int, int, int, int]]:
+def sentences(text: str, wrapped: bool = False) -> list[tuple[int, int, int, int, int]]:
     """Start, end and number of words of each sentence, blank ones left out; long sentences come as clauses.
 
-    The last two numbers are the start and end of the whole sentence.
+    The last two numbers are the start and end of the whole sentence. Each line break ends a sentence, or only empty lines
+    do if the text is ``wrapped``.
     """
+    plain, other = (_WRAPPED_SENTENCE, _ANY_WRAPPED_SENTENCE) if wrapped else (_SENTENCE, _ANY_SENTENCE)
     split = _WORD.findall if not text.isascii() and _HAS_UNSPACED(text) else str.split
     out = []
-    for m in (_ANY_SENTENCE if not text.isascii() and _HAS_OTHER_STOP(text) else _SENTENCE).finditer(text):
+    for m in (other if not text.isascii() and _HAS_OTHER_STOP(text) else plain).finditer(text):
         n, (start, end) = len(split(m[0])), m.span()
         if n > LONG_SENTENCE and "," in m[0]:
             out += [(start + c.start(), start + c.end(), n, start, end) for c in _CLAUSE.finditer(m[0]) if (n := len(split(c[0])))]
@@ -112,12 +119,36 @@ def word_runs(text: str, found: list[tuple[int, int, int, int, int]], ends: list
     return list(zip(starts[chosen].tolist(), stops[chosen + LONG_RUN - 1].tolist(), strict=True))
 
 
+def spans(text: str, least: int, words: int) -> tuple[list[tuple[int, int, int, int, int]], list[tuple[int, int]]]:
+    """The sentences of a text, and the character ranges of its runs in the order of their starts.
+
+    Where lines end inside sentences, runs are taken twice: of lines, and of sentences that go on over line breaks. So a
+    repeated list of lines is found, and also a passage that each text wraps at another width.
+    """
+    found = sentences(text)
+    ends = runs(found, least, words)
+    ranges = [(found[i][0], found[end - 1][1]) for i, end in enumerate(ends)]
+    lines = text.split("\n")
+    if all(end.endswith(_LINE_ENDS) for line in lines[:-1] if (end := line.rstrip())):
+        return found, sorted(ranges + word_runs(text, found, ends))
+
+    def trimmed(start: int, end: int) -> tuple[int, int]:
+        part = text[start:end]
+        return end - len(part.lstrip()), start + len(part.rstrip())
+
+    whole = sentences(text, wrapped=True)
+    ends = runs(whole, least, words)
+    known = {trimmed(*r) for r in ranges}
+    across = [r for i, end in enumerate(ends) if (r := trimmed(whole[i][0], whole[end - 1][1])) not in known]
+    return found, sorted(ranges + across + word_runs(text, whole, ends))
+
+
 def remove_repeats(documents: DataFrame, least: int = 3, words: int = 12) -> DataFrame:
     """Drop every repeated run of sentences or words, except where the run occurs first.
 
     A run starts at each sentence and takes at least ``least`` sentences and ``words`` words. Where sentences are too long
     for that, runs of 30 words are taken, so that every passage of over 50 words holds a run. In scripts without blanks,
-    characters count as words. Runs are compared by a 64-bit hash that ignores blanks around sentences. The first
+    characters count as words. Runs are compared by a 64-bit hash to which all blanks and line breaks are alike. The first
     occurrence is the earliest in the document with the least ``doc_id``. Returns ``doc_id, text, n_sentences,
     n_removed``: the text without the repeated runs, line breaks kept, and how many sentences lost text.
 
@@ -130,11 +161,7 @@ def remove_repeats(documents: DataFrame, least: int = 3, words: int = 12) -> Dat
         values, bounds = [], [0]
         for value in texts:
             text = value.as_py() or ""
-            found = sentences(text)
-            ends = runs(found, least, words)
-            plain = [text[f[0]:f[1]].strip().encode() for f in found]
-            values += [xxh64_intdigest(b"\n".join(plain[i:end])) for i, end in enumerate(ends)]
-            values += [xxh64_intdigest(" ".join(text[a:b].split()).encode()) for a, b in word_runs(text, found, ends)]
+            values += [xxh64_intdigest(" ".join(text[a:b].split()).encode()) for a, b in spans(text, least, words)[1]]
             bounds.append(len(values))
         hashes = pa.array(np.array(values, dtype=np.uint64).view(np.int64))
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), hashes)
@@ -143,10 +170,9 @@ def remove_repeats(documents: DataFrame, least: int = 3, words: int = 12) -> Dat
         out = []
         for value, marked in zip(texts, marks, strict=True):
             text, marked = value.as_py(), marked.as_py()
-            found, removed = sentences(text or ""), 0
+            found, ranges = spans(text, least, words) if marked else (sentences(text or ""), [])
+            removed = 0
             if marked:
-                ends = runs(found, least, words)
-                ranges = [(found[i][0], found[end - 1][1]) for i, end in enumerate(ends)] + word_runs(text, found, ends)
                 gone = _joined(_later(marked, ranges))
                 removed = _touched(found, gone)
                 kept, at = [], 0
@@ -157,8 +183,8 @@ def remove_repeats(documents: DataFrame, least: int = 3, words: int = 12) -> Dat
             out.append({"text": text, "n_sentences": len(found), "n_removed": removed})
         return pa.array(out, pa.struct([("text", pa.string()), ("n_sentences", pa.int32()), ("n_removed", pa.int32())]))
 
-    spans = save(documents.select("doc_id", F.arrow_udf(run_hashes, "array<long>")("text").alias("hashes")), "spans")
-    each = spans.select("doc_id", F.posexplode("hashes").alias("at", "hash"))
+    hashed = save(documents.select("doc_id", F.arrow_udf(run_hashes, "array<long>")("text").alias("hashes")), "spans")
+    each = hashed.select("doc_id", F.posexplode("hashes").alias("at", "hash"))
     repeated = save(each.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
                     .where("n > 1").select("hash", "first"), "repeated-spans")
     mark: Column = F.struct("at", F.when(F.col("doc_id").eqNullSafe(F.col("first")), F.col("hash")).alias("first_hash"))
