@@ -164,9 +164,9 @@ def body_key_file(spark: SparkSession, lines: DataFrame, service: KeyService, po
                   generated: _dt.date, header_rows: int | None, footer_rows: int | None,
                   file_name: str) -> DataFrame:
     """The key table of one day from body keys: one row per distinct key."""
-    keys = body_keys(lines, header_rows or 0, footer_rows or 0).select("wrapped_key").distinct() \
-        .withColumn("file_date", F.lit(pos_dt.strftime("%Y%m%d")))
-    table = build_key_table(keys, service, F.lit(pos_dt.isoformat()))
+    # The date comes from the file names: of a constant date, plans would show the key made from it.
+    keys = body_keys(lines, header_rows or 0, footer_rows or 0).select("file_date", "wrapped_key").distinct()
+    table = build_key_table(keys, service, _date_text(F.col("file_date")))
     return table.select(F.lit(pos_dt.isoformat()).alias("date_of_key"),
                         F.lit(generated.isoformat()).alias("date_of_generated_key"), "encrypted_key",
                         F.col("wrapped_key").alias("hsm_key"), F.lit(file_name).alias("data_file_name"))
@@ -239,11 +239,10 @@ def cardkey_header_key_file(spark: SparkSession, data_dir: str, job_nm: str = "i
     service = service or KeyTableService(read_table(spark, data_dir, VAULT))
     day = _day_files(_lines(spark, data_dir), pos_dt)
     first = day.select("file_name").agg(F.min("file_name").alias("file_name"))
-    keys = header_keys(day.join(first, "file_name", "left_semi")).select("wrapped_key").distinct()
+    keys = header_keys(day.join(first, "file_name", "left_semi")).select("file_date", "wrapped_key").distinct()
     if day.limit(1).count() == 0:
         raise FileNotFoundError(f"no inbound file for {pos_dt}")
-    table = build_key_table(keys, service, F.lit(pos_dt.isoformat()))
-    table = table.select(F.lit(pos_dt.isoformat()).alias("date_of_key"),
+    table = build_key_table(keys, service, _date_text(F.col("file_date"))).select(F.lit(pos_dt.isoformat()).alias("date_of_key"),
                          F.lit(generated.isoformat()).alias("date_of_generated_key"), "encrypted_key",
                          F.lit(job.naming(pos_dt).data_name()).alias("data_file_name"))
     out = f"{work_dir or new_work_dir(spark, job_nm)}/outbound/{job.area_nm}"

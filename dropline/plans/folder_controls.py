@@ -15,19 +15,11 @@ from dropline.sinks.delivery import set_files_aside
 from dropline.sinks.files import write_named_files
 from dropline.sources.dated_files import NoInputFilesError
 from dropline.sources.delimited import delimited_reader
+from dropline.sources.files import line_counts
 
 CONTROL_DIALECT = Dialect(line_end="\n")
 
 
-def line_counts(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """(path, lines) of the files below ``root`` whose names match the glob; empty files have no row."""
-    # The metadata column holds an encoded URI, listings hold plain paths.
-    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).option("lineSep", "\n")
-             .text(root).select(F.regexp_replace(uri, "^file:/+", "file:/").alias("path")))
-    return lines.groupBy("path").agg(F.count("*").alias("lines"))
-
-
 def write_folder_controls(spark: SparkSession, root: str, dataset: str, extension: str, generated: _dt.date,
                           pos_dt: _dt.date | None = None) -> DataFrame:
     """Write a control file into ``root`` for each date of the dataset's files anywhere below it.

@@ -16,7 +16,7 @@ from dropline.session import fs, stored
 from dropline.sinks.control import CONTROL_COLUMNS
 from dropline.sinks.delivery import deliver_files, set_files_aside
 from dropline.sinks.files import write_named_files
-from dropline.sources.files import file_manifest
+from dropline.sources.files import file_manifest, line_counts
 
 HANDOFF = ["folder", "prefix"]
 
@@ -51,12 +51,13 @@ def _ends(*endings: str) -> Column:
 
 
 def hand_off_folders(spark: SparkSession, source_root: str, target_root: str, bases: DataFrame,
-                     generated: _dt.date) -> DataFrame:
+                     generated: _dt.date, header_lines: int = 1) -> DataFrame:
     """Run the hand-off of every folder, ``base`` row and date that has a dated file on either side.
 
     Control (``.ctl``) and temporary (``.tmp``) files aren't delivered. The target's earlier files of the same prefix are
     set aside under hidden names, its control file included. A hand-off without a file to deliver fails and changes
-    nothing; one with a file that doesn't arrive publishes no control file. Neither stops the others.
+    nothing; one with a file that doesn't arrive publishes no control file. Neither stops the others. A control record counts the
+    lines of the delivered files without ``header_lines`` of each.
 
     Returns per hand-off ``folder, prefix, status, source_files``: status ``delivered``, ``incomplete`` or ``no files``,
     and the delivered names in byte order.
@@ -71,13 +72,15 @@ def hand_off_folders(spark: SparkSession, source_root: str, target_root: str, ba
     root = F.lit(target_root.rstrip("/"))
     copies = chosen.select(F.col("path").alias("file_path"), F.concat_ws("/", root, "folder", "file_name").alias("target_path"))
     statuses = stored(deliver_files(copies.distinct()), "handoff-statuses")
+    lines = line_counts(spark, source_root, "*_" + "[0-9]" * 8 + "*")
+    counted = chosen.join(lines, "path", "left").withColumn("records", F.greatest(F.coalesce("lines", F.lit(0)) - header_lines, F.lit(0)))
     outcomes = stored(
-        chosen.join(statuses.select(F.col("file_path").alias("path"), "status"), "path", "left")
+        counted.join(statuses.select(F.col("file_path").alias("path"), "status"), "path", "left")
         .groupBy(*HANDOFF, "date")
         .agg(F.every(F.coalesce(F.col("status") == "Completed", F.lit(False))).alias("whole"),
-             F.array_sort(F.collect_list("file_name")).alias("source_files")), "handoff-outcomes")
+             F.sum("records").alias("records"), F.array_sort(F.collect_list("file_name")).alias("source_files")), "handoff-outcomes")
 
-    record = F.concat_ws("|", "date", F.lit(f"{generated:%Y%m%d}"), F.size("source_files"), F.array_join("source_files", ","))
+    record = F.concat_ws("|", "date", F.lit(f"{generated:%Y%m%d}"), "records", F.array_join("source_files", ","))
     controls = outcomes.where("whole").select(
         F.concat(F.concat_ws("/", root, "folder", "prefix"), F.lit(".ctl")).alias("path"),
         F.encode(F.concat(F.lit("|".join(CONTROL_COLUMNS) + "\n"), record), "UTF-8").alias("content"))

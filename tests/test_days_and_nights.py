@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dropline.operators.keys import KeyTableService
 from dropline.plans import nightly
 from dropline.plans.common import JobSpec
+from dropline.plans.key_files import key_file_statuses, run_key_file_days
 from dropline.plans.inbound_days import InboundPlaces, inbound_files_in_place, prepare_inbound_days
 from dropline.session import fs, local_path
 from dropline.sinks import tables
@@ -110,3 +111,37 @@ def test_a_file_sent_again_under_its_name_is_processed(spark, tmp_dir):
     assert sorted(r.body_lines for r in spark.read.parquet(args[2]).collect()) == [1, 2, 3]
     assert [r.times_processed for r in inbox_results(spark, args[2]).collect()] == [3]
     assert len([n for n in os.listdir(f"{d}/archive") if n.endswith("card.txt") and not n.startswith(".")]) == 3
+
+
+def card_lines(files: dict[str, list[str]]) -> list[tuple[str, int, bytearray]]:
+    """Made-up card files: a header, one line for each key at its place, and a trailer."""
+    return [(name, i, bytearray(line.encode())) for name, keys in files.items()
+            for i, line in enumerate(["H01", *["D01" + " " * 79 + key for key in keys], "T01"], 1)]
+
+
+def test_key_files_of_all_days(spark, tmp_dir):
+    """Made-up keys; on the second run the service has lost one."""
+    a, b, c = ("A" * 32, "B" * 32, "C" * 32)
+    files = {"k_20240301.txt": [a, b, a], "k_20240301_2.txt": [b], "k_20240302.txt": [c, "", a], "k_20240303.txt": [""], "undated.txt": [c]}
+    lines = spark.createDataFrame(card_lines(files), "file_name string, line_no int, line binary")
+    clear = "0123456789abcdef" * 2
+    spec, out = job("keys", file_extension="key", allow_zero_record=False), f"{tmp_dir}/keys"
+    empty = ("2024-03-03", 0, 0, "FAILED", "EmptyResultError: no keys for 2024-03-03", None)
+    good = [("2024-03-01", 2, 0, "SUCCESS", "", "keys_20240301.key"), ("2024-03-02", 2, 0, "SUCCESS", "", "keys_20240302.key"), empty]
+    lost = [good[0], ("2024-03-02", 2, 1, "FAILED", "KeyUnwrapError: 1 key(s) cannot be unwrapped for 2024-03-02", None), empty]
+    for run, (known, expected) in enumerate((([a, b, c, c], good), ([a, b], lost))):
+        service = KeyTableService(spark.createDataFrame([(k, clear) for k in known], "wrapped_key string, clear_key string"))
+        days = run_key_file_days(spark, lines, service, spec, out, f"{tmp_dir}/log-{run}", dt.datetime(2024, 3, 4))
+        assert sorted(map(tuple, key_file_statuses(spark, days, out, f"{tmp_dir}/log-{run}").collect())) == expected
+    with open(local_path(f"{out}/20240301/keys_20240301.key")) as f:
+        text = f.read()
+    assert len(text.splitlines()) == 3 and clear not in text
+
+
+def test_plans_do_not_show_the_key_of_a_date(spark):
+    from dropline.plans.cards import body_key_file
+    lines = spark.createDataFrame(card_lines({"k_20240301.txt": ["A" * 32]}), "file_name string, line_no int, line binary")
+    service = KeyTableService(spark.createDataFrame([("A" * 32, "0123456789abcdef" * 2)], "wrapped_key string, clear_key string"))
+    table = body_key_file(spark, lines, service, dt.date(2024, 3, 1), dt.date(2024, 3, 2), 1, 1, "x.key")
+    assert hashlib.sha256(b"2024-03-01").hexdigest() not in table._jdf.queryExecution().toString().lower()
+    assert table.count() == 1 and table.first().encrypted_key

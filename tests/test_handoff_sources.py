@@ -6,10 +6,9 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from dropline.plans.cards import quarantine_failed_trailers
-from dropline.plans.reconcile import run_lake_handoff
+from dropline.plans.handoff import hand_off_folders
 from dropline.session import local_path
 from dropline.sinks.control import write_file_derived_control
 from dropline.sources.dated_files import NoInputFilesError, select_dated_files
@@ -23,25 +22,24 @@ def _write(path: str, size: int) -> None:
         f.write(b"r" * size)
 
 
-def test_handoff_removes_stale_copies_and_publishes_control_last(spark, tmp_dir):
+def test_handoff_counts_records_and_runs_again(spark, tmp_dir):
+    """Made-up deliveries: two parts with a header each beside files that aren't delivered, and an older part at the target."""
     d = local_path(tmp_dir)
-    for n, size in (("txn_daily_20240328_part-0.csv", 10), ("txn_daily_20240328_part-1.csv", 0),
-                    ("txn_daily_20240328.ctl", 5), ("txn_daily_20240328_part-2.csv.tmp", 3),
-                    ("txn_daily_20240327_part-0.csv", 4)):
-        _write(f"{d}/src/{n}", size)
-    for n, size in (("txn_daily_20240328_part-5.csv", 9), ("txn_daily_20240328_part-0.csv", 1),
-                    ("other_20240328.csv", 2)):
-        _write(f"{d}/dst/{n}", size)
-    records = spark.createDataFrame([("2024-03-28",), ("2024-03-28",), ("2024-03-27",)], "pos_dt string")
-    plan = run_lake_handoff(spark, f"{tmp_dir}/src", f"{tmp_dir}/dst", "txn_daily", POS, dt.date(2024, 3, 29), records)
-    got = sorted((r.file_name, r.action, r.delivered) for r in plan.collect())
-    assert got == [("txn_daily_20240328_part-0.csv", "deliver", True), ("txn_daily_20240328_part-1.csv", "deliver", True),
-                   ("txn_daily_20240328_part-5.csv", "remove", None)]
-    assert sorted(n for n in os.listdir(f"{d}/dst") if not n.startswith(".")) == [
-        "other_20240328.csv", "txn_daily_20240328.ctl", "txn_daily_20240328_part-0.csv", "txn_daily_20240328_part-1.csv"]
-    with open(f"{d}/dst/txn_daily_20240328.ctl", "rb") as f:
-        assert f.read() == (b"date_of_data|date_of_generated_data|number_of_records|source_file_name\n"
-                            b"20240328|20240329|2|txn_daily_20240328_part-0.csv,txn_daily_20240328_part-1.csv")
+    files = {"src/cards/txn_daily_20240328_part-0.csv": "id\n1\n2\n3\n", "src/cards/txn_daily_20240328_part 1+é.csv": "id\n4",
+             "src/cards/txn_daily_20240328_part-2.csv": "", "src/cards/txn_daily_20240328.ctl": "x", "src/cards/txn_daily_20240328_part-3.csv.tmp": "x\ny\nz",
+             "dst/cards/txn_daily_20240328_part-5.csv": "id\n9", "dst/cards/other_20240328.csv": "id\n8"}
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{d}/{name}"), exist_ok=True)
+        with open(f"{d}/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    bases = spark.createDataFrame([("txn_daily",)], "base string")
+    parts = ["txn_daily_20240328_part 1+é.csv", "txn_daily_20240328_part-0.csv", "txn_daily_20240328_part-2.csv"]
+    for _ in range(2):
+        outcome = hand_off_folders(spark, f"{tmp_dir}/src", f"{tmp_dir}/dst", bases, dt.date(2024, 3, 29)).collect()
+        assert [(r.folder, r.status, r.source_files) for r in outcome] == [("cards", "delivered", parts)]
+        assert sorted(n for n in os.listdir(f"{d}/dst/cards") if not n.startswith(".")) == ["other_20240328.csv", "txn_daily_20240328.ctl", *parts]
+        with open(f"{d}/dst/cards/txn_daily_20240328.ctl", encoding="utf-8") as f:
+            assert f.read().split("\n")[1] == "20240328|20240329|4|" + ",".join(parts)
 
 
 def test_dated_file_selection_modes(spark, tmp_dir):
