@@ -15,6 +15,7 @@ from dropline.plans import nightly
 from dropline.plans.common import JobSpec
 from dropline.plans.key_files import key_file_statuses, run_key_file_days
 from dropline.plans.inbound_days import InboundPlaces, inbound_files_in_place, prepare_inbound_days
+from dropline.plans.late_dates import delivered_dates, reextract_late_dates
 from dropline.session import fs, local_path
 from dropline.sinks import tables
 from dropline.sinks.runlog import read_run_log
@@ -145,3 +146,21 @@ def test_plans_do_not_show_the_key_of_a_date(spark):
     table = body_key_file(spark, lines, service, dt.date(2024, 3, 1), dt.date(2024, 3, 2), 1, 1, "x.key")
     assert hashlib.sha256(b"2024-03-01").hexdigest() not in table._jdf.queryExecution().toString().lower()
     assert table.count() == 1 and table.first().encrypted_key
+
+
+def test_late_dates_are_delivered_again(spark, tmp_dir):
+    """Made-up rows: the first date has a late one; a second run with another late row replaces the first one's files."""
+    first, second = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    rows = [(1, first, first), (2, first, dt.date(2024, 3, 3)), (3, first, None), (4, second, dt.date(2024, 3, 3)), (4, second, None)]
+    spec, target = job("refs"), f"{tmp_dir}/target"
+
+    def run(rows):
+        source = spark.createDataFrame(rows, "id int, day date, changed date")
+        reextract_late_dates(spark, source, "day", "changed", spec, f"{tmp_dir}/out", target, f"{tmp_dir}/log", dt.datetime(2024, 3, 9))
+        return sorted(map(tuple, delivered_dates(spark, target, spec, source.columns).collect()))
+
+    assert run(rows) == [(first, 2, 3, 3)]
+    assert run([*rows[3:], (5, second, dt.date(2024, 3, 8))]) == [(first, 2, 3, 3), (second, 2, 3, 3)]
+    assert run(rows[:2]) == [(first, 1, 2, 2), (second, 2, 3, 3)]
+    log = read_run_log(spark, f"{tmp_dir}/log").collect()
+    assert len(log) == 3 and {(r.job_status, r.extract_file_path[0].rsplit(".", 1)[1]) for r in log} == {("SUCCESS", "ctl")}
