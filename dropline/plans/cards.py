@@ -197,22 +197,25 @@ class KeyFileRun:
 
 
 def run_key_file_job(spark: SparkSession, table: DataFrame, job, pos_dt: _dt.date, out_dir: str,
-                     manifest: DataFrame | None = None) -> KeyFileRun:
+                     manifest: DataFrame | None = None, run_log: str | None = None) -> KeyFileRun:
     """Write the day's key file and add it to the manifest; a key that cannot be unwrapped fails the run.
 
     The key table is materialised once (without clear keys) so the check and the
-    file see the same rows.
+    file see the same rows. With ``run_log``, status, message and manifest are logged there.
     """
-    from dropline.sinks.runlog import failure_message
+    from dropline.sinks.runlog import append_run_log, failure_message, run_row
     stored = f"{new_work_dir(spark, 'key_table')}/table"
     table.write.mode("overwrite").parquet(stored)
     table = spark.read.parquet(stored)
     try:
         added = write_key_file(spark, table, out_dir, job, pos_dt)
+        run = KeyFileRun(table, added if manifest is None else manifest.unionByName(added), "SUCCESS")
     except KeyUnwrapError as exc:
-        return KeyFileRun(table, manifest, "FAILED", failure_message(exc))
-    full = added if manifest is None else manifest.unionByName(added)
-    return KeyFileRun(table, full, "SUCCESS")
+        run = KeyFileRun(table, manifest, "FAILED", failure_message(exc))
+    if run_log:
+        append_run_log(run_row(spark, job.job_nm, pos_dt.isoformat(), run.status, None, None, run.message, job.area_nm, 1,
+                               target=out_dir, manifest=run.manifest), run_log)
+    return run
 
 
 def cardkey_body_key_file(spark: SparkSession, data_dir: str, job_nm: str = "inbnd_cardkey_body_d",
@@ -227,8 +230,8 @@ def cardkey_body_key_file(spark: SparkSession, data_dir: str, job_nm: str = "inb
     day = _day_files(_lines(spark, data_dir), pos_dt)
     table = body_key_file(spark, day, service, pos_dt, generated, job.header_rows, job.footer_rows,
                           job.naming(pos_dt).data_name())
-    out = f"{work_dir or new_work_dir(spark, job_nm)}/outbound/{job.area_nm}"
-    return run_key_file_job(spark, table, job, pos_dt, out).table
+    work = work_dir or new_work_dir(spark, job_nm)
+    return run_key_file_job(spark, table, job, pos_dt, f"{work}/outbound/{job.area_nm}", run_log=f"{work}/run_log").table
 
 
 def cardkey_header_key_file(spark: SparkSession, data_dir: str, job_nm: str = "inbnd_cardkey_header_d",
@@ -245,8 +248,8 @@ def cardkey_header_key_file(spark: SparkSession, data_dir: str, job_nm: str = "i
     table = build_key_table(keys, service, _date_text(F.col("file_date"))).select(F.lit(pos_dt.isoformat()).alias("date_of_key"),
                          F.lit(generated.isoformat()).alias("date_of_generated_key"), "encrypted_key",
                          F.lit(job.naming(pos_dt).data_name()).alias("data_file_name"))
-    out = f"{work_dir or new_work_dir(spark, job_nm)}/outbound/{job.area_nm}"
-    return run_key_file_job(spark, table, job, pos_dt, out).table
+    work = work_dir or new_work_dir(spark, job_nm)
+    return run_key_file_job(spark, table, job, pos_dt, f"{work}/outbound/{job.area_nm}", run_log=f"{work}/run_log").table
 
 
 # Reference SQL (DuckDB dialect) for the card-file queries. Lines are decoded with invalid bytes

@@ -164,3 +164,11 @@ def test_late_dates_are_delivered_again(spark, tmp_dir):
     assert run(rows[:2]) == [(first, 1, 2, 2), (second, 2, 3, 3)]
     log = read_run_log(spark, f"{tmp_dir}/log").collect()
     assert len(log) == 3 and {(r.job_status, r.extract_file_path[0].rsplit(".", 1)[1]) for r in log} == {("SUCCESS", "ctl")}
+
+
+def test_a_days_key_file_is_logged(spark, sf001, tmp_dir):
+    from dropline.plans.cards import cardkey_body_key_file
+    table = cardkey_body_key_file(spark, sf001, work_dir=tmp_dir)
+    run, = read_run_log(spark, f"{tmp_dir}/run_log").collect()
+    failed = table.where("encrypted_key is null").count() > 0
+    assert (run.job_status, run.extract_file_path[0].endswith(".key")) == (("FAILED", False) if failed else ("SUCCESS", True))
