@@ -9,11 +9,15 @@ from dropline.sources.tables import read_table
 from dropline.streaming import status
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A table's Parquet files read as a file stream (new files in the folder arrive as new batches)."""
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_bytes_per_trigger: int = 256 * 1024 ** 2) -> DataFrame:
+    """A table's Parquet files read as a file stream (new files in the folder arrive as new batches).
+
+    The table may be one file or a folder of files. Streams take a single file only by a pattern, hence the brackets.
+    Batches are cut by size, so that many small files don't each cost a round of state updates.
+    """
     schema = read_table(spark, data_dir, name).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(data_dir))
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
+            .parquet(f"{data_dir.rstrip('/')}/{name}[.]parquet"))
 
 
 def transfer_audit_stream(spark: SparkSession, data_dir: str, source_dir: str | None = None,

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from dropline.operators.transfers import delivery_verdicts, final_attempts
+from dropline.plans.streams import run_status_stream
 from dropline.session import local_path
 from dropline.sinks.runlog import RUN_LOG_SCHEMA, append_run_log, read_run_log, run_rows
 from dropline.sinks.tables import compact_table, create_table_if_missing, partition_file_counts, write_table
@@ -56,6 +57,18 @@ def test_streamed_transfer_audit_equals_batch_audit(spark, tmp_dir):
     assert streamed == batch
 
 
+def test_tables_stream_from_one_file_or_a_folder_of_files(spark, tmp_dir):
+    rows = [("job_a", "2024-03-28", "FAILED", dt.datetime(2024, 3, 29, 1)), ("job_a", "2024-03-28", " success", dt.datetime(2024, 3, 29, 2)),
+            ("job_b", "2024-03-28", "RUNNING", dt.datetime(2024, 3, 29, 3))]
+    runs = spark.createDataFrame(rows, "job_nm string, pos_dt string, job_status string, job_start_datetime timestamp_ntz")
+    runs.repartition(3, "job_start_datetime").write.parquet(f"{tmp_dir}/folder/run_log.parquet")
+    os.makedirs(f"{local_path(tmp_dir)}/file")
+    pq.write_table(runs.toArrow(), f"{local_path(tmp_dir)}/file/run_log.parquet")
+    for kind in ("folder", "file"):
+        got = sorted(tuple(r) for r in run_status_stream(spark, f"{tmp_dir}/{kind}").collect())
+        assert got == [("job_a", "2024-03-28", 2, rows[1][3], "SUCCESS", True), ("job_b", "2024-03-28", 1, rows[2][3], "RUNNING", False)]
+
+
 def test_partitioned_write_append_and_dynamic_overwrite(spark, tmp_dir):
     df = spark.createDataFrame([(dt.date(2024, 3, d), i) for d in (27, 28, 29) for i in range(d - 25)],
                                "trns_date date, v int")
