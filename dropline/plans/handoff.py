@@ -16,7 +16,7 @@ from dropline.session import fs, stored
 from dropline.sinks.control import CONTROL_COLUMNS
 from dropline.sinks.delivery import deliver_files, set_files_aside
 from dropline.sinks.files import write_named_files
-from dropline.sources.files import file_manifest, line_counts
+from dropline.sources.files import count_lines, files_in_tree
 
 HANDOFF = ["folder", "prefix"]
 
@@ -24,10 +24,9 @@ HANDOFF = ["folder", "prefix"]
 def files_below(spark: SparkSession, root: str) -> DataFrame:
     """(folder, file_name, path) of every file below ``root``; folders are relative to it."""
     start = len(fs(spark).qualify(root).rstrip("/")) + 2
-    rel = F.substring("file_location", start, 2 ** 31 - 1)
-    return file_manifest(spark, folder=root).select(F.regexp_extract(rel, "^(.*)/[^/]*$", 1).alias("folder"),
-                                                    F.substring_index(rel, "/", -1).alias("file_name"),
-                                                    F.col("file_location").alias("path"))
+    rel = F.substring("path", start, 2 ** 31 - 1)
+    return files_in_tree(spark, root).select(F.regexp_extract(rel, "^(.*)/[^/]*$", 1).alias("folder"),
+                                             F.substring_index(rel, "/", -1).alias("file_name"), "path")
 
 
 def with_prefix(files: DataFrame, bases: DataFrame) -> DataFrame:
@@ -72,8 +71,7 @@ def hand_off_folders(spark: SparkSession, source_root: str, target_root: str, ba
     root = F.lit(target_root.rstrip("/"))
     copies = chosen.select(F.col("path").alias("file_path"), F.concat_ws("/", root, "folder", "file_name").alias("target_path"))
     statuses = stored(deliver_files(copies.distinct()), "handoff-statuses")
-    lines = line_counts(spark, source_root, "*_" + "[0-9]" * 8 + "*")
-    counted = chosen.join(lines, "path", "left").withColumn("records", F.greatest(F.coalesce("lines", F.lit(0)) - header_lines, F.lit(0)))
+    counted = chosen.join(count_lines(chosen), "path", "left").withColumn("records", F.greatest(F.coalesce("lines", F.lit(0)) - header_lines, F.lit(0)))
     outcomes = stored(
         counted.join(statuses.select(F.col("file_path").alias("path"), "status"), "path", "left")
         .groupBy(*HANDOFF, "date")

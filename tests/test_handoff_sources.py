@@ -9,7 +9,7 @@ import pytest
 
 from dropline.plans.cards import quarantine_failed_trailers
 from dropline.plans.handoff import hand_off_folders
-from dropline.session import local_path
+from dropline.session import HadoopFS, local_path
 from dropline.sinks.control import write_file_derived_control
 from dropline.sources.dated_files import NoInputFilesError, select_dated_files
 
@@ -99,3 +99,18 @@ def test_dated_query_filter_reaches_the_scan(spark, sf001):
     plan = purref_dated_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(trns_date), EqualTo(trns_date,2024-03-28)]" in plan
     assert "remark" not in plan.split("ReadSchema:")[1]
+
+
+def test_handoff_lists_folders_and_counts_lines_in_tasks(spark, tmp_dir, monkeypatch):
+    root = local_path(tmp_dir)
+    for name, text in {"a/b/base_20240328_1.csv": "h\nx\ny", "a/b/base_20240328_2.csv": "", "a/.hidden": "x", "top_20240328.csv": "h\n"}.items():
+        os.makedirs(os.path.dirname(f"{root}/source/{name}"), exist_ok=True)
+        with open(f"{root}/source/{name}", "w") as f:
+            f.write(text)
+    monkeypatch.setattr(HadoopFS, "list_files", lambda *_: pytest.fail("listed by the driver"))
+    bases = spark.createDataFrame([("base",), ("top",)], "base string")
+    done = hand_off_folders(spark, f"{tmp_dir}/source", f"{tmp_dir}/target", bases, dt.date(2024, 3, 29))
+    assert sorted((r.folder, r.prefix, r.status, len(r.source_files)) for r in done.collect()) == [
+        ("", "top_20240328", "delivered", 1), ("a/b", "base_20240328", "delivered", 2)]
+    with open(f"{root}/target/a/b/base_20240328.ctl") as f:
+        assert f.read().split("\n")[1] == "20240328|20240329|2|base_20240328_1.csv,base_20240328_2.csv"
