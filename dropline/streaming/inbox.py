@@ -18,10 +18,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dropline.session import stored
+from dropline.sinks.delivery import move_files
+
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("modificationTime", T.TimestampType()),
@@ -33,29 +36,26 @@ BINARY_FILE_SCHEMA = T.StructType([
 def card_file_summary(files: DataFrame, encoding: str = "windows-1252", sep: str = "\r\n") -> DataFrame:
     """Per inbound card file: body lines (all but the first and last) and distinct body keys."""
     from dropline.sources.fixed_width import CARD_BODY_KEY, slice_field
-    text = F.decode(F.col("content"), encoding)
-    lines = files.select(F.substring_index("path", "/", -1).alias("file_name"),
-                         F.posexplode(F.split(text, sep)).alias("pos", "text"),
-                         F.size(F.split(text, sep)).alias("n"))
-    body = lines.where((F.col("pos") > 0) & (F.col("pos") < F.col("n") - 1))
-    keys = body.select("file_name", slice_field(F.col("text"), CARD_BODY_KEY).alias("k"))
-    per = files.select(F.substring_index("path", "/", -1).alias("file_name"),
-                       F.greatest(F.size(F.split(text, sep)) - 2, F.lit(0)).cast("long").alias("body_lines"))
-    distinct = keys.groupBy("file_name").agg(F.countDistinct("k").alias("distinct_keys"))
-    return per.join(distinct, "file_name", "left").select(
-        "file_name", "body_lines", F.coalesce("distinct_keys", F.lit(0)).cast("long").alias("distinct_keys"))
+    lines = F.split(F.decode("content", encoding), sep)
+    body = F.slice(lines, F.lit(2), F.greatest(F.size(lines) - 2, F.lit(0)))
+    keys = F.array_distinct(F.array_compact(F.transform(F.col("body"), lambda line: slice_field(line, CARD_BODY_KEY))))
+    # Lines stay in their file's row: as rows of their own, each would carry the whole file.
+    return (files.select(F.substring_index("path", "/", -1).alias("file_name"), body.alias("body"))
+            .select("file_name", F.size("body").cast("long").alias("body_lines"), F.size(keys).cast("long").alias("distinct_keys")))
 
 
 def run_inbox(spark: SparkSession, inbox: str, checkpoint: str, sink: str, archive: str,
               process: Callable[[DataFrame], DataFrame] = card_file_summary,
-              max_files_per_trigger: int | None = None) -> None:
-    """Process every complete file now in the inbox, then stop (``availableNow``)."""
+              max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = 256 * 1024 ** 2) -> None:
+    """Process every complete file now in the inbox, then stop (``availableNow``).
+
+    Batches are cut by size, so that their number doesn't grow with that of small files, or by ``max_files_per_trigger``.
+    """
     from dropline.session import fs
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(inbox)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", max_bytes_per_trigger)
+    stream = reader.option(*limit).load(inbox)
 
     h = fs(spark)
     h.mkdirs(archive)
@@ -102,11 +102,16 @@ def readmit_used_names(spark: SparkSession, inbox: str, checkpoint: str, inputs:
 def archive_committed(spark: SparkSession, inbox: str, checkpoint: str, inputs: str, archive: str) -> None:
     """Move the inbox files of committed batches to the archive folder; files moved earlier are left alone."""
     from dropline.session import fs
-    h, waiting = fs(spark), _waiting_files(spark, inbox, checkpoint, inputs)
-    for row in waiting.where("done").collect() if waiting else ():
-        name = row.path.rsplit("/", 1)[-1]
-        taken = h.exists(f"{archive.rstrip('/')}/{name}")
-        h.rename(row.path, f"{archive.rstrip('/')}/{uuid.uuid4().hex[:8] + '-' if taken else ''}{name}")
+    waiting = _waiting_files(spark, inbox, checkpoint, inputs)
+    if waiting is None:
+        return
+    name = F.substring_index("path", "/", -1)
+    done = waiting.where("done").select(F.col("path").alias("source"), name.alias("name"))
+    taken = spark.createDataFrame([(s.name, True) for s in fs(spark).list_dir(archive)], "name string, taken boolean")
+    again = F.row_number().over(Window.partitionBy("name").orderBy("source")) > 1
+    prefix = F.when(again | F.col("taken"), F.concat(F.substring(F.expr("uuid()"), 1, 8), F.lit("-"))).otherwise("")
+    moves = done.join(taken, "name", "left").select("source", F.concat(F.lit(f"{archive.rstrip('/')}/"), prefix, "name").alias("target"))
+    move_files(stored(moves, "inbox-moves"))
 
 
 def inbox_results(spark: SparkSession, sink: str) -> DataFrame:

@@ -39,6 +39,19 @@ def test_inbox_processes_each_file_once_across_restarts(spark, tmp_dir):
     assert os.listdir(f"{d}/inbox") == []
 
 
+def test_inbox_takes_many_small_files_in_one_batch(spark, tmp_dir):
+    d = local_path(tmp_dir)
+    os.makedirs(f"{d}/inbox")
+    for i in range(1, 20):
+        with open(f"{d}/inbox/card_{i}.txt", "wb") as f:
+            f.write(b"\r\n".join([b"H01", b" " * 82 + b"K1", b" " * 82 + b"K2", b"short", b"T01"][:i]))
+    run_inbox(spark, *(f"{tmp_dir}/{x}" for x in ("inbox", "ckpt", "sink", "archive")))
+    got = {(r.file_name, r.body_lines, r.distinct_keys, r.times_processed) for r in inbox_results(spark, f"{tmp_dir}/sink").collect()}
+    assert got == {(f"card_{i}.txt", max(min(i, 5) - 2, 0), (0, 0, 0, 1, 2, 2)[min(i, 5)], 1) for i in range(1, 20)}
+    assert len([n for n in os.listdir(f"{d}/sink") if n.startswith("batch=")]) == 1
+    assert os.listdir(f"{d}/inbox") == [] and len(os.listdir(f"{d}/archive")) == 19
+
+
 def test_streamed_transfer_audit_equals_batch_audit(spark, tmp_dir):
     d = local_path(tmp_dir)
     rows = [_row(1, "/a", 1, "Failed", None), _row(2, "/a", 2, "Completed", 10), _row(3, "/b", 1, "COMPLETED", 5),
