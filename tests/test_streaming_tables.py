@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from dropline.operators.transfers import delivery_verdicts, final_attempts
-from dropline.plans.streams import run_status_stream
+from dropline.plans.streams import run_status_stream, transfer_audit_stream
 from dropline.session import local_path
 from dropline.sinks.runlog import RUN_LOG_SCHEMA, append_run_log, read_run_log, run_rows
 from dropline.sinks.tables import compact_table, create_table_if_missing, partition_file_counts, write_table
@@ -82,6 +82,13 @@ def test_tables_stream_from_one_file_or_a_folder_of_files(spark, tmp_dir):
         assert got == [("job_a", "2024-03-28", 2, rows[1][3], "SUCCESS", True), ("job_b", "2024-03-28", 1, rows[2][3], "RUNNING", False)]
 
 
+def test_transfers_stream_from_a_folder_of_files(spark, tmp_dir):
+    rows = [_row(1, "/a", 1, "Failed", None), _row(2, "/a", 2, "Completed", 10), _row(3, "/b", 1, "COMPLETED", 5)]
+    spark.createDataFrame(rows, SCHEMA).repartition(3, "transfer_id").write.parquet(f"{tmp_dir}/transfer_status.parquet")
+    spark.createDataFrame([("job_a", False)], "job_nm string, allow_zero_file boolean").write.parquet(f"{tmp_dir}/extract_jobs.parquet")
+    assert [(r.job_nm, r.files, r.completed, r.failed, r.bytes, r.passed) for r in transfer_audit_stream(spark, tmp_dir).collect()] == [("job_a", 2, 2, 0, 15, True)]
+
+
 def test_partitioned_write_append_and_dynamic_overwrite(spark, tmp_dir):
     df = spark.createDataFrame([(dt.date(2024, 3, d), i) for d in (27, 28, 29) for i in range(d - 25)],
                                "trns_date date, v int")
