@@ -34,8 +34,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str], mode: str = "
 
 
 def data_files(spark: SparkSession, path: str) -> list:
-    return [s for s in fs(spark).list_files(path) if s.name.endswith(".parquet") and "/_" not in
-            s.path[len(fs(spark).qualify(path)):]]
+    h = fs(spark)
+    start = len(h.qualify(path))
+    return [s for s in h.list_files(path) if s.name.endswith(".parquet") and "/_" not in s.path[start:]]
 
 
 def files_per_partition(spark: SparkSession, path: str) -> dict[str, list]:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from dropline.operators.transfers import delivery_verdicts, final_attempts
 from dropline.plans.streams import run_status_stream, transfer_audit_stream
-from dropline.session import local_path
+from dropline.session import HadoopFS, local_path
 from dropline.sinks.runlog import RUN_LOG_SCHEMA, append_run_log, read_run_log, run_rows
-from dropline.sinks.tables import compact_table, create_table_if_missing, partition_file_counts, write_table
+from dropline.sinks.tables import compact_table, create_table_if_missing, data_files, partition_file_counts, write_table
 from dropline.streaming import status
 from dropline.streaming.inbox import inbox_results, run_inbox
 from test_transfers_listings import SCHEMA, _row
@@ -89,6 +89,13 @@ def test_transfers_stream_from_a_folder_of_files(spark, tmp_dir):
     assert [(r.job_nm, r.files, r.completed, r.failed, r.bytes, r.passed) for r in transfer_audit_stream(spark, tmp_dir).collect()] == [("job_a", 2, 2, 0, 15, True)]
 
 
+def test_table_files_are_listed_without_a_call_for_each(spark, tmp_dir, monkeypatch):
+    spark.range(0, 12, 1, 12).write.parquet(f"{tmp_dir}/table")
+    calls = []
+    monkeypatch.setattr(HadoopFS, "qualify", lambda self, path, old=HadoopFS.qualify: (calls.append(path), old(self, path))[1])
+    assert len(data_files(spark, f"{tmp_dir}/table")) == 12 and len(calls) == 1
+
+
 def test_partitioned_write_append_and_dynamic_overwrite(spark, tmp_dir):
     df = spark.createDataFrame([(dt.date(2024, 3, d), i) for d in (27, 28, 29) for i in range(d - 25)],
                                "trns_date date, v int")
