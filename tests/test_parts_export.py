@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dropline.functions.render import Dialect
 from dropline.operators.parts import assign_parts, with_row_ordinal
-from dropline.session import fs, local_path
+from dropline.session import HadoopFS, fs, local_path
 from dropline.sinks.delimited import EmptyResultError, export_delimited
 from dropline.sinks.naming import DatedNaming
 from dropline.sources.delimited import count_records, read_control_record, read_delimited
@@ -132,3 +132,16 @@ def test_an_export_leaves_no_work_files(spark, tmp_dir):
     assert (res.record_count, res.part_count) == (10, 3)
     left = [s.name for s in fs(spark).list_dir(f"{shared_root(spark)}/dropline-work") if "leaves_nothing" in s.name]
     assert left == []
+
+
+def test_many_parts_are_replaced_in_tasks(spark, tmp_dir, monkeypatch):
+    moved = []
+    monkeypatch.setattr(HadoopFS, "rename", lambda self, a, b, old=HadoopFS.rename: (moved.append(a), old(self, a, b)))
+    naming = DatedNaming("many", dt.date(2024, 3, 28), "csv")
+    for rows in (300, 250):  # the second run's files take the names of the first one's, checksums included
+        result = export_delimited(spark.range(rows), f"{tmp_dir}/out", naming, 2, clock=dt.datetime(2024, 3, 29))
+        counts = count_records(spark, result.files).collect()
+        assert (len(counts), sum(r.row_count for r in counts)) == (rows // 2, rows)
+    visible = [s.name for s in HadoopFS(spark).list_dir(f"{tmp_dir}/out") if not s.name.startswith(".")]
+    assert sorted(visible) == sorted([naming.control_name(), *(naming.data_name(k) for k in range(125))])
+    assert len(moved) < 10
