@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dropline.operators.archives import ArchiveError, expand_nested, expand_to_table, list_archives, safe_member
 from dropline.operators.decrypt import decrypt_files, decrypted_name, select_inputs
 from dropline.session import local_path
+from dropline.sinks import delivery
 from dropline.sinks.delivery import copy_file, deliver_files, set_files_aside
 
 
@@ -139,6 +140,22 @@ def test_refused_copies_are_tried_again_and_leave_no_partial_file(spark, tmp_dir
     assert sorted(os.listdir(f"{d}/dst")) == ["0", "2"]
 
 
+def test_a_delivered_source_is_read_once(tmp_path, monkeypatch):
+    source, target, read, digest = f"{tmp_path}/a", f"{tmp_path}/new/folder/a", [], delivery._digest
+    with open(source, "wb") as f:
+        f.write(bytes(range(250)) * 1000)
+    monkeypatch.setattr(delivery, "_digest", lambda filesystem, path: read.append(path) or digest(filesystem, path))
+    assert delivery.deliver_one(source, target, copy_file, 5, 0) == (source, target, 250_000, 250_000, "Completed", "", 1)
+    assert read == [target]
+    # Made up for the test: a copy that alters the file is no delivery, whether or not it says what it read.
+    for sent in (None, (250_000, digest(*delivery._arrow_fs(source))[1])):
+        def altering(_, there, sent=sent):
+            with open(there, "wb") as f:
+                f.write(b"x" * 250_000)
+            return sent
+        assert delivery.deliver_one(source, target, altering, 2, 0)[4:] == ("Failed", "size or digest differs", 2)
+
+
 def test_inbound_preparation_unzips_decrypts_and_builds_key_file(spark, tmp_dir):
     from dropline.operators.keys import KeyTableService
     from dropline.plans.common import JobSpec
